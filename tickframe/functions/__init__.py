@@ -2,6 +2,6 @@
 
 from tickframe.functions.text import strip_ws
 from tickframe.functions.timecols import epoch_micros, epoch_seconds, floor_to, from_epoch_seconds
-from tickframe.functions.decimals import exact_mean
+from tickframe.functions.decimals import with_exact_mean
 
-__all__ = ["strip_ws", "epoch_micros", "epoch_seconds", "floor_to", "from_epoch_seconds", "exact_mean"]
+__all__ = ["strip_ws", "epoch_micros", "epoch_seconds", "floor_to", "from_epoch_seconds", "with_exact_mean"]

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tickframe.functions.decimals import exact_mean
+from tickframe.functions.decimals import with_exact_mean
 from tickframe.functions.timecols import epoch_seconds
 
 # Bucket key used for rows without a time; it sorts before every real bucket,
@@ -52,9 +52,9 @@ def moving_average(trades: DataFrame, by: Sequence[str] = ("trade_dt", "symbol")
     frame_n = F.when(timed, F.sum("_n").over(upto) - F.coalesce(F.sum("_n").over(before), F.lit(0))) \
         .otherwise(F.col("_n"))
     keys = by + [sec]
-    averages = (per_second
-                .select(*[F.col(c).alias("_k" + c) for c in keys],
-                        exact_mean(frame_s, frame_n).alias(out)))
+    frames = per_second.select(*[F.col(c).alias("_k" + c) for c in keys],
+                               frame_s.alias("_fs"), frame_n.alias("_fn"))
+    averages = with_exact_mean(frames, "_fs", "_fn", out).drop("_fs", "_fn")
     cond = [F.col(c).eqNullSafe(F.col("_k" + c)) for c in keys]
     joined = with_sec.join(averages, cond, "left")
     return joined.select(*trades.columns, out)

@@ -85,3 +85,56 @@ def quote_trade_analytics(spark: SparkSession, root: str) -> DataFrame:
     """
     enriched = enrich_quotes(read_trades(spark, root), read_quotes(spark, root))
     return publish_analytics(spark, enriched, run_folder(spark, "quote_trade_analytics"))
+
+
+# Reference SQL (DuckDB) for the analytical table: corrected tables, the
+# trailing average by self-join, the as-of match by ranking every earlier
+# trade, and the close of the previous calendar day.
+QUOTE_TRADE_ANALYTICS_SQL = """
+WITH t AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+      ORDER BY arrival_tm DESC NULLS LAST, trade_pr DESC NULLS LAST) AS rn
+    FROM trade_ticks) WHERE rn = 1),
+q AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+      ORDER BY arrival_tm DESC NULLS LAST, bid_pr DESC NULLS LAST, bid_size DESC NULLS LAST,
+               ask_pr DESC NULLS LAST, ask_size DESC NULLS LAST) AS rn
+    FROM quote_ticks) WHERE rn = 1),
+s AS (SELECT *, floor(epoch_us(event_tm) / 1000000)::BIGINT AS sec FROM t),
+f AS (
+  SELECT a.trade_dt, a.symbol, a.exchange, a.event_tm, a.event_seq_nb, a.trade_pr,
+         (sum(b.trade_pr) * 10000)::HUGEINT AS su, count(b.trade_pr)::HUGEINT AS n
+  FROM s a JOIN s b
+    ON a.trade_dt = b.trade_dt AND a.symbol = b.symbol
+   AND ((a.sec IS NULL AND b.sec IS NULL) OR (b.sec BETWEEN a.sec - 1800 AND a.sec))
+  GROUP BY ALL),
+ta AS (
+  SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr,
+         CAST(CAST(sign(su) * ((2 * abs(su) * 10000 + n) // (2 * n)) AS DECIMAL(28,0))
+              * CAST(0.00000001 AS DECIMAL(10,8)) AS DECIMAL(22,8)) AS mov_avg_pr
+  FROM f),
+c AS (
+  SELECT CAST(trade_dt + INTERVAL 1 DAY AS DATE) AS trade_dt, symbol, exchange, trade_pr AS close_pr
+  FROM (SELECT *, row_number() OVER (PARTITION BY trade_dt, symbol, exchange
+          ORDER BY event_tm DESC NULLS LAST, event_seq_nb DESC) AS k FROM t) WHERE k = 1),
+m AS (
+  SELECT q.*, ta.trade_pr AS last_trade_pr, ta.mov_avg_pr AS last_mov_avg_pr,
+         row_number() OVER (
+           PARTITION BY q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb
+           ORDER BY ta.event_tm DESC NULLS LAST, ta.event_seq_nb DESC NULLS LAST) AS k
+  FROM q LEFT JOIN ta
+    ON q.trade_dt = ta.trade_dt AND q.symbol = ta.symbol AND q.exchange = ta.exchange
+   AND (ta.event_tm IS NULL AND (q.event_tm IS NOT NULL OR ta.event_seq_nb <= q.event_seq_nb)
+        OR ta.event_tm < q.event_tm
+        OR (ta.event_tm = q.event_tm AND ta.event_seq_nb <= q.event_seq_nb)))
+SELECT m.symbol, m.exchange, m.trade_dt, m.event_tm, m.event_seq_nb, m.bid_pr, m.bid_size,
+       m.ask_pr, m.ask_size, m.last_trade_pr, m.last_mov_avg_pr, c.close_pr,
+       CAST(m.bid_pr - c.close_pr AS DECIMAL(19,4)) AS bid_pr_mv,
+       CAST(m.ask_pr - c.close_pr AS DECIMAL(19,4)) AS ask_pr_mv
+FROM m LEFT JOIN c ON m.trade_dt = c.trade_dt AND m.symbol = c.symbol AND m.exchange = c.exchange
+WHERE m.k = 1
+"""
