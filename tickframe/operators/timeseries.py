@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickframe.functions.decimals import with_exact_mean
-from tickframe.functions.timecols import epoch_seconds
+from tickframe.functions.timecols import epoch_micros, epoch_seconds
 
 # Bucket key used for rows without a time; it sorts before every real bucket,
 # as NULL times sort first.
@@ -123,3 +123,73 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
     matched = timeline.withColumn(
         out, F.coalesce(F.last("_state", ignorenulls=True).over(within), F.col("_carry")))
     return matched.where(F.col(kind) == left_kind).select(*left.columns, out, *series_cols)
+
+
+def sessionize(df: DataFrame, by: Sequence[str], time: str, gap_seconds: int,
+               bucket_seconds: int = 3600, out: str = "session") -> DataFrame:
+    """Number the activity sessions of each ``by`` group.
+
+    Rows ordered by ``time`` start a new session when they come more than
+    ``gap_seconds`` after the previous row.  Rows without a time are dropped.
+    Session numbers start at 1 per group.
+
+    Each group is cut into time buckets: gaps inside a bucket come from a
+    window over the bucket, gaps at bucket edges from a per-bucket summary
+    (first and last time) whose window has one row per bucket, and a running
+    count over the buckets turns local numbers into group-wide ones.  No
+    task ever holds more than one bucket of one group.
+    """
+    by = list(by)
+    t = F.col(time)
+    rows = df.where(t.isNotNull()).withColumn("_b", F.floor(epoch_seconds(t) / F.lit(bucket_seconds)))
+    in_bucket = Window.partitionBy(*by, "_b").orderBy(time)
+    micros = epoch_micros(t)
+    prev = F.lag(micros).over(in_bucket)
+    rows = rows.withColumn("_first", prev.isNull()) \
+        .withColumn("_new", prev.isNotNull() & (micros - prev > F.lit(gap_seconds * 1_000_000)))
+    summary = rows.groupBy(*by, "_b").agg(
+        F.min(micros).alias("_lo"), F.max(micros).alias("_hi"),
+        F.count(F.when(F.col("_new"), 1)).alias("_starts"))
+    over_buckets = Window.partitionBy(*by).orderBy("_b")
+    prev_hi = F.lag("_hi").over(over_buckets)
+    summary = summary.withColumn(
+        "_bucket_new", prev_hi.isNull() | (F.col("_lo") - prev_hi > F.lit(gap_seconds * 1_000_000)))
+    before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn(
+        "_offset", F.coalesce(F.sum(F.col("_bucket_new").cast("long") + F.col("_starts")).over(before),
+                              F.lit(0)))
+    rows = rows.join(summary.select(*by, "_b", "_offset", "_bucket_new"), by + ["_b"])
+    flag = F.when(F.col("_first"), F.col("_bucket_new")).otherwise(F.col("_new")).cast("long")
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn(out, F.col("_offset") + F.sum(flag).over(running))
+    return rows.drop("_b", "_first", "_new", "_offset", "_bucket_new")
+
+
+def latest_per_member(df: DataFrame, by: Sequence[str], order: Sequence[str], member: str,
+                      members: Sequence[str], values: Sequence[str], bucket_time: str = "event_tm",
+                      bucket_seconds: int = 60) -> DataFrame:
+    """For every row, each member's latest row at or before it within ``by``.
+
+    Adds one struct column ``_m<i>`` per entry of ``members`` (for example
+    one per exchange), holding that member's latest ``values`` at or before
+    the row in ``order`` (NULLs first), the row itself included; NULL when the
+    member has no such row.  Like ``asof_backward`` the series is cut into
+    time buckets, with one carried-in state per bucket and member.
+    """
+    by, order, values = list(by), list(order), list(values)
+    rows = df.withColumn("_b", _bucket(F.col(bucket_time), bucket_seconds))
+    state = F.struct(*[F.col(c) for c in order + values])
+    per_bucket = rows.groupBy(*by, "_b").agg(*[
+        F.max(F.when(F.col(member) == m, state)).alias(f"_l{i}") for i, m in enumerate(members)])
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*by, "_b", *[
+        F.last(f"_l{i}", ignorenulls=True).over(earlier).alias(f"_c{i}") for i in range(len(members))])
+    joined = rows.join(carry, by + ["_b"])
+    # A range frame: rows of other members tied on the whole order count as
+    # at or before.
+    within = Window.partitionBy(*by, "_b") \
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = [F.coalesce(F.last(F.when(F.col(member) == m, state), ignorenulls=True).over(within),
+                         F.col(f"_c{i}")).alias(f"_m{i}") for i, m in enumerate(members)]
+    return joined.select(*df.columns, *latest)
