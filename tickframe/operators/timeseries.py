@@ -160,7 +160,9 @@ def sessionize(df: DataFrame, by: Sequence[str], time: str, gap_seconds: int,
                               F.lit(0)))
     rows = rows.join(summary.select(*by, "_b", "_offset", "_bucket_new"), by + ["_b"])
     flag = F.when(F.col("_first"), F.col("_bucket_new")).otherwise(F.col("_new")).cast("long")
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame counts the starts of all rows up to and including the
+    # row's time, so rows sharing a time agree whatever order ties sort in.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn(out, F.col("_offset") + F.sum(flag).over(running))
     return rows.drop("_b", "_first", "_new", "_offset", "_bucket_new")
 
