@@ -99,14 +99,12 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
     )
     l_rows = left.withColumn(bucket, _bucket(F.col(bucket_time), bucket_seconds)) \
                  .withColumn(kind, F.lit(left_kind))
+    timeline = l_rows.unionByName(r, allowMissingColumns=True)
 
-    # One row per (series, bucket) that holds left or right rows: the last
-    # right row inside the bucket, then the last one of all earlier buckets.
-    in_bucket_last = r.groupBy(*by, bucket).agg(F.max("_state").alias("_last"))
-    left_buckets = l_rows.select(*by, bucket).distinct() \
-        .withColumn("_last", F.lit(None).cast(in_bucket_last.schema["_last"].dataType))
-    buckets = in_bucket_last.unionByName(left_buckets).groupBy(*by, bucket) \
-        .agg(F.max("_last").alias("_last"))
+    # One row per (series, bucket) holding any row: the last right row inside
+    # the bucket (left rows carry no state, which max ignores), then the last
+    # one of all earlier buckets.  Partial aggregation keeps this small.
+    buckets = timeline.groupBy(*by, bucket).agg(F.max("_state").alias("_last"))
     earlier = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = buckets.select(*by, bucket, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
     series_cols: list[str] = []
@@ -114,8 +112,6 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
         series_cols = [c for c in series.columns if c not in by]
         carry = carry.join(series, by, "left")
 
-    timeline = l_rows.unionByName(
-        r.select(*by, *order, bucket, kind, "_state"), allowMissingColumns=True)
     timeline = timeline.join(carry, by + [bucket], "left")
     within = Window.partitionBy(*by, bucket) \
         .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col(kind)) \
