@@ -191,3 +191,61 @@ def latest_per_member(df: DataFrame, by: Sequence[str], order: Sequence[str], me
     latest = [F.coalesce(F.last(F.when(F.col(member) == m, state), ignorenulls=True).over(within),
                          F.col(f"_c{i}")).alias(f"_m{i}") for i, m in enumerate(members)]
     return joined.select(*df.columns, *latest)
+
+
+def ewma(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, alpha: float,
+         bucket_time: str = "event_tm", bucket_seconds: int = 60, out: str = "ewma") -> DataFrame:
+    """Exponentially weighted average of ``value`` along ``order`` within ``by``, in doubles.
+
+    The first row of a group has its own value; each later one
+    ``alpha * value + (1 - alpha) * previous``.  The recurrence is evaluated
+    as a scan in three bounded steps instead of one pass over the group:
+
+    1. a global row index per group from row numbers inside time buckets plus
+       the row counts of earlier buckets;
+    2. fixed-size chunks of that index, each solved in closed form with a
+       running sum (the chunk length keeps the weights within double range);
+    3. each chunk's start value from the two chunks before it; older chunks
+       weigh less than ``exp(-300)`` and vanish in double precision.
+    """
+    import math
+
+    by, order = list(by), list(order)
+    if not 0 < alpha <= 1:
+        raise ValueError("alpha must lie in (0, 1]")
+    if alpha == 1:
+        return df.withColumn(out, F.col(value).cast("double"))
+    decay = 1.0 - alpha
+    chunk = max(1, int(300 / -math.log(decay)))
+
+    rows = df.withColumn("_b", _bucket(F.col(bucket_time), bucket_seconds))
+    in_bucket = Window.partitionBy(*by, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = rows.withColumn("_k", F.row_number().over(in_bucket))
+    sizes = rows.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    rows = rows.join(sizes.select(*by, "_b", "_off"), by + ["_b"])
+    rows = rows.withColumn("_i", F.col("_off") + F.col("_k") - 1)            # 0-based index
+    rows = rows.withColumn("_c", F.floor(F.col("_i") / F.lit(chunk))) \
+               .withColumn("_j", F.col("_i") - F.col("_c") * F.lit(chunk) + 1)  # 1..chunk
+    x = F.col(value).cast("double")
+    in_chunk = Window.partitionBy(*by, "_c").orderBy("_j")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Local solution with start value 0: alpha * sum(x_i * d^(j - i)).
+    rows = rows.withColumn("_s", F.lit(alpha) * F.sum(x * F.pow(F.lit(decay), -F.col("_j"))).over(running))
+    rows = rows.withColumn("_local", F.pow(F.lit(decay), F.col("_j")) * F.col("_s"))
+    ends = rows.groupBy(*by, "_c").agg(
+        F.max(F.struct("_j", "_local")).alias("_end"),
+        F.min(F.struct("_i", x.alias("x"))).alias("_first"))
+    over_chunks = Window.partitionBy(*by).orderBy("_c")
+    a1 = F.pow(F.lit(decay), F.lag("_end._j", 1).over(over_chunks))
+    b1 = F.lag("_end._local", 1).over(over_chunks)
+    b2 = F.lag("_end._local", 2).over(over_chunks)
+    first_x = F.first("_first.x").over(over_chunks.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start = (F.when(F.col("_c") == 0, first_x)
+              .when(F.col("_c") == 1, b1 + a1 * first_x)
+              .otherwise(b1 + a1 * b2))
+    starts = ends.select(*by, "_c", start.alias("_y0"))
+    rows = rows.join(starts, by + ["_c"])
+    result = rows.withColumn(out, F.pow(F.lit(decay), F.col("_j")) * F.col("_y0") + F.col("_local"))
+    return result.drop("_b", "_k", "_off", "_i", "_c", "_j", "_s", "_local", "_y0")

@@ -138,3 +138,37 @@ SELECT m.symbol, m.exchange, m.trade_dt, m.event_tm, m.event_seq_nb, m.bid_pr, m
 FROM m LEFT JOIN c ON m.trade_dt = c.trade_dt AND m.symbol = c.symbol AND m.exchange = c.exchange
 WHERE m.k = 1
 """
+
+
+def quote_trade_analytics_for_date(spark: SparkSession, root: str, day: dt.date | None = None,
+                                   run_date: dt.date | None = None, out_root: str | None = None) -> DataFrame:
+    """The scheduled daily analytics run for business date ``day``.
+
+    ``day`` defaults to the day before ``run_date`` (today by default).  The
+    run proceeds only when the run date's ``data_ingestion`` succeeded and
+    ``analytical_etl`` is not running; it records ``running`` and then
+    ``success`` or ``failed`` in the tracker log under ``out_root``, and
+    publishes ``quote-trade-analytical/trade_dt=<day>``, replacing only that
+    date.  Returns the published rows of ``day`` (none when gated).
+    """
+    from tickframe.operators import tracker
+    from tickframe.plans.tracking import status_writes, today
+    run_date = run_date or today()
+    day = day or run_date - dt.timedelta(days=1)
+    out_root = out_root or run_folder(spark, "quote_trade_analytics_for_date")
+    log = f"{out_root}/job_status"
+    writes = status_writes(spark, root).unionByName(tracker.read_log(spark, log))
+    ing = tracker.job_id(tracker.INGESTION_JOB, run_date)
+    ana = tracker.job_id(tracker.ANALYTICS_JOB, run_date)
+    status = tracker.status_of(writes, [ing, ana])
+    if status[ing] != tracker.SUCCESS or status[ana] == tracker.RUNNING:
+        return spark.createDataFrame([], ANALYTICAL_SCHEMA)
+    tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.RUNNING)
+    try:
+        enriched = enrich_quotes_for_date(read_trades(spark, root), read_quotes(spark, root), day)
+        published = publish_analytics(spark, enriched, out_root)
+    except Exception:
+        tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.FAILED)
+        raise
+    tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.SUCCESS)
+    return published.where(F.col("trade_dt") == F.lit(day))

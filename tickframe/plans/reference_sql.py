@@ -328,3 +328,15 @@ SELECT source, value, count(*) AS copies, count(DISTINCT file_path) AS files, mi
 FROM (SELECT 'csv' AS source, * FROM csv_feed_lines UNION ALL SELECT 'json', * FROM json_feed_lines)
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+# Both corrected tables of the end-of-day load as one table of published events.
+PUBLISHED_FROM_STAGING_SQL = f"""
+SELECT 'T' AS rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm,
+       NULL::DECIMAL(18,4) AS bid_pr, NULL::INTEGER AS bid_size, NULL::DECIMAL(18,4) AS ask_pr,
+       NULL::INTEGER AS ask_size, trade_pr
+FROM ({END_OF_DAY_TRADE_LOAD_SQL})
+UNION ALL
+SELECT 'Q', trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, bid_pr, bid_size, ask_pr,
+       ask_size, NULL::DECIMAL(18,4)
+FROM ({END_OF_DAY_QUOTE_LOAD_SQL})
+"""

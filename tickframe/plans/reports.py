@@ -296,3 +296,11 @@ def consolidated_best_quote(spark: SparkSession, root: str) -> DataFrame:
     return m.select(*EVENT_KEY, best_bid.alias("best_bid_pr"), best_ask.alias("best_ask_pr"),
                     present.cast("int").alias("exchanges"),
                     (best_bid > best_ask).alias("crossed"))
+
+
+def ewma_trade_price(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
+    """Exponentially weighted trade price per symbol and venue, restarting each date."""
+    from tickframe.operators.timeseries import ewma
+    t = _trades(spark, root).where(F.col("event_tm").isNotNull())
+    e = ewma(t, SERIES_KEY, ["event_tm", "event_seq_nb"], "trade_pr", alpha)
+    return e.select(*EVENT_KEY, "trade_pr", "ewma")
