@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import scale_dir
 from tests.oracle import rows_of_spark
 from tickframe.operators import tracker
+from tickframe.operators.market import trades_of
 from tickframe.operators.timeseries import asof_backward
 from tickframe.plans import analytics, feeds, loads, reports
 from tickframe.schema import QUOTE_SCHEMA, TRADE_SCHEMA
@@ -81,8 +82,7 @@ def test_merge_twice_changes_nothing(spark):
     once = loads.merged_trades(spark, root)
     from tickframe.operators.merge import merge_versions
     staged = loads._staged_events(spark, root).where(F.col("partition") == "T")
-    twice = merge_versions(once, loads.trades_of(staged) if hasattr(loads, "trades_of") else
-                           staged.select(*TRADE_SCHEMA.fieldNames()), ["arrival_tm", "trade_pr"])
+    twice = merge_versions(once, trades_of(staged), ["arrival_tm", "trade_pr"])
     assert twice.where(F.col("_changed")).count() == 0
 
 
@@ -205,3 +205,27 @@ def test_heavy_hitters_and_sample(spark):
     total = reports._quotes(spark, root).count()
     k = a.count()
     assert abs(k - 0.01 * total) <= 4 * math.sqrt(total * 0.01 * 0.99)
+
+
+def test_feed_consistency_on_events_in_both_feeds(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    # Made-up feed lines: event 1 agrees across feeds, event 2 differs in price,
+    # event 3 is only on the CSV feed; event 1 also has a later CSV correction.
+    csv = ["2024-01-03,AAA,T,XA,2024-01-03 09:30:00,1,2024-01-03 09:30:01,10",
+           "2024-01-03,AAA,T,XA,2024-01-03 09:30:00,1,2024-01-03 09:31:00,11",
+           "2024-01-03,AAA,Q,XA,2024-01-03 09:30:02,2,2024-01-03 09:30:03,9.5,100,10.5,100",
+           "2024-01-03,BBB,T,XB,2024-01-03 09:40:00,3,2024-01-03 09:40:01,20"]
+    js = ['{"event_type":"T","trade_dt":"2024-01-03","symbol":"AAA","exchange":"XA","event_tm":"2024-01-03 09:30:00",'
+          '"event_seq_nb":1,"arrival_tm":"2024-01-03 09:31:00","trade_pr":11}',
+          '{"event_type":"Q","trade_dt":"2024-01-03","symbol":"AAA","exchange":"XA","event_tm":"2024-01-03 09:30:02",'
+          '"event_seq_nb":2,"arrival_tm":"2024-01-03 09:30:03","bid_pr":9.5,"bid_size":100,"ask_pr":10.6,"ask_size":100}']
+    for name, lines in [("csv_feed_lines", csv), ("json_feed_lines", js)]:
+        pq.write_table(pa.table({"line_id": list(range(len(lines))), "file_path": [f"{name}/2024-01-03/f"] * len(lines),
+                                 "line_no": pa.array(range(1, len(lines) + 1), pa.int32()), "value": lines}),
+                       str(tmp_path / f"{name}.parquet"))
+    from tickframe.plans.feeds import feed_consistency_check
+    got = {(r["rec_type"], r["event_seq_nb"]): r for r in feed_consistency_check(spark, str(tmp_path)).collect()}
+    assert set(got) == {("T", 1), ("Q", 2)}
+    assert got[("T", 1)]["agree"] is True and got[("Q", 2)]["agree"] is False
+    assert got[("T", 1)]["csv_arrival_tm"] == dt.datetime(2024, 1, 3, 9, 31)
