@@ -229,3 +229,27 @@ def test_feed_consistency_on_events_in_both_feeds(spark, tmp_path):
     assert set(got) == {("T", 1), ("Q", 2)}
     assert got[("T", 1)]["agree"] is True and got[("Q", 2)]["agree"] is False
     assert got[("T", 1)]["csv_arrival_tm"] == dt.datetime(2024, 1, 3, 9, 31)
+
+
+def test_tracked_jobs_follow_their_gates(spark, tmp_path):
+    root = scale_dir(ROOT)
+    tracking_writes = loads.status_writes(spark, root)
+    cur = {r["job_id"]: r["status"] for r in tracker.current_status(tracking_writes).collect()}
+    ok_day = next(dt.date.fromisoformat(j[-10:]) for j, s in sorted(cur.items())
+                  if j.startswith("data_ingestion_") and s == "success"
+                  and cur.get("analytical_etl_" + j[-10:]) != "running")
+    out = str(tmp_path / "reload")
+    rows = loads.reporter_reload(spark, root, run_date=ok_day, out_root=out)
+    staged = loads._staged_events(spark, root)
+    want = loads.published(loads.corrected_trades(staged), loads.corrected_quotes(staged))
+    assert rows_of_spark(rows) == rows_of_spark(want)
+    log = [r["status"] for r in tracker.read_log(spark, f"{out}/job_status").orderBy("updated_time").collect()]
+    assert log == ["running", "success"]
+    # No ingestion status for this date: the reporter does nothing.
+    quiet = loads.reporter_reload(spark, root, run_date=dt.date(1999, 1, 1), out_root=str(tmp_path / "q"))
+    assert quiet.count() == 0
+    # A run marked running blocks ingestion for its date.
+    blocked = str(tmp_path / "blocked")
+    tracker.record_status(spark, f"{blocked}/job_status", tracker.INGESTION_JOB, dt.date(1999, 1, 2), "running")
+    assert loads.ingestion_run(spark, root, run_date=dt.date(1999, 1, 2), out_root=blocked).count() == 0
+

@@ -65,3 +65,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_day(spark: SparkSession, path: str, schema: StructType, day: dt.date) -> DataFrame:
+    """One business date of a date-partitioned table (only that folder is read)."""
+    return on_days(read_partitioned(spark, path, schema), day)
+
+
+def read_prior_trades(spark: SparkSession, trade_path: str, day: dt.date) -> DataFrame:
+    """Trades of the calendar day before ``day``; empty when that day has none."""
+    return read_day(spark, trade_path, TRADE_SCHEMA, day - dt.timedelta(days=1))
