@@ -21,6 +21,10 @@ def trades_with_average(trades: DataFrame) -> DataFrame:
                           value="trade_pr", seconds=1800, out="mov_avg_pr")
 
 
+def _keyed(df: DataFrame):
+    return F.col("trade_dt").isNotNull() & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
+
+
 def enrich_latest(trades: DataFrame, quotes: DataFrame, closes: DataFrame) -> DataFrame:
     """Enrich corrected quotes from corrected, averaged trades and prior closes.
 
@@ -28,17 +32,29 @@ def enrich_latest(trades: DataFrame, quotes: DataFrame, closes: DataFrame) -> Da
     (trade_dt, symbol, exchange).  A quote sees the latest trade of its own
     date, symbol and venue ordered by (event_tm, event_seq_nb), NULL times
     first, a full tie counting as earlier.
+
+    A NULL date, symbol or venue matches nothing, so such quotes come back
+    unenriched.  Filtering the keys up front gives every branch of the plan
+    the same input, which lets adaptive execution share one shuffle of each
+    table instead of repeating it per branch.
     """
+    keyed_quotes = quotes.where(_keyed(quotes))
     matched = asof_backward(
-        quotes, trades, by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
+        keyed_quotes, trades.where(_keyed(trades)), by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
         values=["trade_pr", "mov_avg_pr"], out="_trade", right_first_on_tie=True,
-        series=closes.select(*SERIES_KEY, "close_pr"))
+        series=closes.where(_keyed(closes)).select(*SERIES_KEY, "close_pr"))
+    quote_cols = [c for c in quotes.columns if c != "arrival_tm"]
     enriched = matched.select(
-        *[c for c in quotes.columns if c != "arrival_tm"],
+        *quote_cols,
         F.col("_trade.trade_pr").alias("last_trade_pr"),
         F.col("_trade.mov_avg_pr").alias("last_mov_avg_pr"),
         F.col("close_pr").cast("decimal(18,4)").alias("close_pr"))
-    return with_price_moves(enriched).select(*ANALYTICAL_COLUMNS)
+    unkeyed = quotes.where(~_keyed(quotes)).select(
+        *quote_cols,
+        F.lit(None).cast("decimal(18,4)").alias("last_trade_pr"),
+        F.lit(None).cast("decimal(22,8)").alias("last_mov_avg_pr"),
+        F.lit(None).cast("decimal(18,4)").alias("close_pr"))
+    return with_price_moves(enriched.unionByName(unkeyed)).select(*ANALYTICAL_COLUMNS)
 
 
 def enrich_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -49,7 +65,7 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     version per event key.  Every window and join is keyed by ``trade_dt``,
     so one run over many dates equals the union of single-date runs.
     """
-    t = latest_trades(trades)
+    t = latest_trades(trades).where(_keyed(trades))
     q = latest_quotes(quotes)
     return enrich_latest(trades_with_average(t), q, prior_day_close(t))
 
