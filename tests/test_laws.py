@@ -253,3 +253,29 @@ def test_tracked_jobs_follow_their_gates(spark, tmp_path):
     tracker.record_status(spark, f"{blocked}/job_status", tracker.INGESTION_JOB, dt.date(1999, 1, 2), "running")
     assert loads.ingestion_run(spark, root, run_date=dt.date(1999, 1, 2), out_root=blocked).count() == 0
 
+
+
+def test_arrival_lag_quantiles_meet_rank_bounds(spark):
+    root = scale_dir(ROOT)
+    got = {(r["rec_type"], r["trade_dt"]): r for r in reports.approx_arrival_lag_quantiles(spark, root).collect()}
+    lags = {}
+    rows = loads._staged_events(spark, root).where(
+        F.col("partition").isin("T", "Q") & F.col("event_tm").isNotNull() & F.col("arrival_tm").isNotNull())
+    for r in rows.select("rec_type", "trade_dt", "event_tm", "arrival_tm").collect():
+        lags.setdefault((r[0], r[1]), []).append((r[3] - r[2]).total_seconds())
+    assert set(got) == set(lags)
+    for k, vals in lags.items():
+        for q, c in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            assert min(abs(got[k][c] - v) for v in vals) < 1e-6 and _rank_share_ok(vals, q, got[k][c]), (k, c)
+
+
+def test_stream_reads_a_table_folder(spark, tmp_path):
+    from tickframe.streaming import jobs
+    src = scale_dir("sf0.001")
+    spark.read.parquet(f"{src}/job_status_updates.parquet").repartition(3) \
+        .write.parquet(str(tmp_path / "in" / "job_status_updates.parquet"))
+    out = str(tmp_path / "status")
+    jobs.job_status_stream(spark, str(tmp_path / "in"), out, str(tmp_path / "ck"), files_per_batch=1)
+    from tickframe.plans import tracking
+    want = tracking.job_status_upsert(spark, src)
+    assert rows_of_spark(spark.read.parquet(out).select(*want.columns)) == rows_of_spark(want)
