@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickframe.operators.dedup import latest_quotes, latest_trades
 from tickframe.operators.market import prior_day_close, with_price_moves
@@ -21,7 +21,8 @@ def trades_with_average(trades: DataFrame) -> DataFrame:
                           value="trade_pr", seconds=1800, out="mov_avg_pr")
 
 
-def _keyed(df: DataFrame):
+def _keyed() -> Column:
+    """Date, symbol and venue all present."""
     return F.col("trade_dt").isNotNull() & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
 
 
@@ -38,18 +39,18 @@ def enrich_latest(trades: DataFrame, quotes: DataFrame, closes: DataFrame) -> Da
     the same input, which lets adaptive execution share one shuffle of each
     table instead of repeating it per branch.
     """
-    keyed_quotes = quotes.where(_keyed(quotes))
+    keyed_quotes = quotes.where(_keyed())
     matched = asof_backward(
-        keyed_quotes, trades.where(_keyed(trades)), by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
+        keyed_quotes, trades.where(_keyed()), by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
         values=["trade_pr", "mov_avg_pr"], out="_trade", right_first_on_tie=True,
-        series=closes.where(_keyed(closes)).select(*SERIES_KEY, "close_pr"))
+        series=closes.where(_keyed()).select(*SERIES_KEY, "close_pr"))
     quote_cols = [c for c in quotes.columns if c != "arrival_tm"]
     enriched = matched.select(
         *quote_cols,
         F.col("_trade.trade_pr").alias("last_trade_pr"),
         F.col("_trade.mov_avg_pr").alias("last_mov_avg_pr"),
         F.col("close_pr").cast("decimal(18,4)").alias("close_pr"))
-    unkeyed = quotes.where(~_keyed(quotes)).select(
+    unkeyed = quotes.where(~_keyed()).select(
         *quote_cols,
         F.lit(None).cast("decimal(18,4)").alias("last_trade_pr"),
         F.lit(None).cast("decimal(22,8)").alias("last_mov_avg_pr"),
@@ -65,7 +66,7 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     version per event key.  Every window and join is keyed by ``trade_dt``,
     so one run over many dates equals the union of single-date runs.
     """
-    t = latest_trades(trades).where(_keyed(trades))
+    t = latest_trades(trades).where(_keyed())
     q = latest_quotes(quotes)
     return enrich_latest(trades_with_average(t), q, prior_day_close(t))
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tickframe.functions.text import strip_ws
 from tickframe.functions.timecols import floor_to
 from tickframe.operators import quality
 from tickframe.operators.dedup import latest_quotes, latest_trades
 from tickframe.operators.market import daily_bars, latest_earlier_close
-from tickframe.operators.timeseries import asof_backward, latest_per_member, sessionize
+from tickframe.operators.timeseries import asof_backward, ewma, latest_per_member, sessionize
 from tickframe.plans.analytics import enrich_quotes, trades_with_average
 from tickframe.schema import EVENT_KEY, SERIES_KEY, STAGED_SCHEMA
 from tickframe.sources.tables import read_quotes, read_table, read_trades
@@ -232,7 +233,6 @@ def analytics_coverage_report(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Instruments published under several spellings differing in case or white space."""
-    from tickframe.functions.text import strip_ws
     syms = read_trades(spark, root).select("symbol").unionByName(read_quotes(spark, root).select("symbol"))
     per_spelling = syms.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n")) \
         .withColumn("canonical_symbol", F.upper(strip_ws(F.col("symbol"))))
@@ -300,7 +300,6 @@ def consolidated_best_quote(spark: SparkSession, root: str) -> DataFrame:
 
 def ewma_trade_price(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted trade price per symbol and venue, restarting each date."""
-    from tickframe.operators.timeseries import ewma
     t = _trades(spark, root).where(F.col("event_tm").isNotNull())
     e = ewma(t, SERIES_KEY, ["event_tm", "event_seq_nb"], "trade_pr", alpha)
     return e.select(*EVENT_KEY, "trade_pr", "ewma")
