@@ -279,3 +279,11 @@ def test_stream_reads_a_table_folder(spark, tmp_path):
     from tickframe.plans import tracking
     want = tracking.job_status_upsert(spark, src)
     assert rows_of_spark(spark.read.parquet(out).select(*want.columns)) == rows_of_spark(want)
+
+
+def test_feeds_to_analytics_equals_enrichment_of_its_tables(spark, tmp_path):
+    root = scale_dir("sf0.001")
+    got = loads.feeds_to_analytics(spark, root)
+    staged = loads.ingest(spark, feeds.csv_lines(spark, root), feeds.json_lines(spark, root), str(tmp_path / "s"))
+    trades, quotes = loads.corrected_trades(staged), loads.corrected_quotes(staged)
+    assert rows_of_spark(got) == rows_of_spark(analytics.enrich_quotes(trades, quotes))

@@ -71,6 +71,16 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return enrich_latest(trades_with_average(t), q, prior_day_close(t))
 
 
+def enrich_corrected(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """As ``enrich_quotes`` for tables that already hold one row per event key.
+
+    The published trade and quote tables are such tables; skipping the
+    reduction saves a shuffle of each.
+    """
+    t = trades.where(_keyed())
+    return enrich_latest(trades_with_average(t), quotes, prior_day_close(t))
+
+
 def enrich_quotes_for_date(trades: DataFrame, quotes: DataFrame, day: dt.date) -> DataFrame:
     """The analytical rows of date ``day`` from the trades of ``day`` and ``day - 1``.
 

@@ -10,7 +10,7 @@ from tickframe.operators.decode import as_staged, decode_csv, decode_json
 from tickframe.operators.dedup import latest_quotes, latest_trades
 from tickframe.operators.market import quotes_of, trades_of
 from tickframe.operators.merge import changed_dates, merge_versions
-from tickframe.plans.analytics import enrich_quotes, publish_analytics
+from tickframe.plans.analytics import enrich_corrected, publish_analytics
 from tickframe.plans.feeds import csv_lines, json_lines
 from tickframe.plans.tracking import status_writes, today
 from tickframe.schema import (INGESTED_SCHEMA, PUBLISHED_COLUMNS, QUOTE_SCHEMA, STAGED_SCHEMA,
@@ -248,4 +248,4 @@ def feeds_to_analytics(spark: SparkSession, root: str) -> DataFrame:
     publish_end_of_day(spark, staged, folder)
     trades = read_partitioned(spark, f"{folder}/{TRADE_TABLE}", TRADE_SCHEMA)
     quotes = read_partitioned(spark, f"{folder}/{QUOTE_TABLE}", QUOTE_SCHEMA)
-    return publish_analytics(spark, enrich_quotes(trades, quotes), folder)
+    return publish_analytics(spark, enrich_corrected(trades, quotes), folder)
