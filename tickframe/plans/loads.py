@@ -17,7 +17,7 @@ from tickframe.schema import (INGESTED_SCHEMA, PUBLISHED_COLUMNS, QUOTE_SCHEMA,
                               TRADE_SCHEMA)
 from tickframe.sources.sinks import append_staged, write_by_date, write_staged
 from tickframe.sources.tables import read_partitioned, read_table
-from tickframe.sources.workspace import run_folder
+from tickframe.sources.workspace import run_folder, shared_root
 
 TRADE_TABLE, QUOTE_TABLE, STAGING_TABLE = "trade", "quote", "staging"
 LEDGER_SCHEMA = StructType([StructField("file_path", StringType()), StructField("run", StringType())])
@@ -150,6 +150,7 @@ def publish_merge(spark: SparkSession, table_path: str, source: DataFrame, schem
     rows of those dates are checkpointed first, so the table can be replaced
     while it is also the input.
     """
+    shared_root(spark)  # merged rows are checkpointed into the shared folder
     target = read_partitioned(spark, table_path, schema)
     merged = merge_versions(target, source.select(*schema.fieldNames()), order)
     dates = changed_dates(merged)
