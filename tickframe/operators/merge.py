@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tickframe.schema import EVENT_KEY
 
@@ -13,28 +13,30 @@ def merge_versions(target: DataFrame, source: DataFrame, order: Sequence[str]) -
     The kept row has the greatest ``arrival_tm`` (NULL loses); on a tie a
     source row beats a target row, then the greatest ``order`` columns win,
     NULLs last.  Exact repeats collapse.  The result carries ``_from_source``
-    (the winner came from the source) and ``_changed`` (it differs from what
-    the target held for the key).
+    (the winner came from the source) and ``_changed`` (it differs from the
+    version the target held for the key).
+
+    Both choices are grouped maxima over structs (NULL sorts lowest), so
+    Spark combines them before the shuffle and even a key with a huge number
+    of copies costs one row per task.  ``order`` must start with
+    ``arrival_tm``; the event key and ``order`` together are all columns.
     """
-    cols = target.columns
-    t = target.select(*cols, F.lit(0).alias("_src"))
-    s = source.select(*cols, F.lit(1).alias("_src"))
     rest = [c for c in order if c != "arrival_tm"]
-    spec = Window.partitionBy(*EVENT_KEY).orderBy(
-        F.col("arrival_tm").desc_nulls_last(), F.col("_src").desc(),
-        *[F.col(c).desc_nulls_last() for c in rest])
-    ranked = t.unionByName(s).withColumn("_rank", F.row_number().over(spec))
-    # Was the winner already in the target?  Compare it with the target's own
-    # best version of the key: equal rows mean nothing changed.
-    t_spec = Window.partitionBy(*EVENT_KEY).orderBy(
-        F.col("_src").asc(), F.col("arrival_tm").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in rest])
-    target_best = F.first(F.when(F.col("_src") == 0, F.struct(*[F.col(c) for c in cols]))) \
-        .over(t_spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = ranked.withColumn("_old", target_best)
-    winners = ranked.where(F.col("_rank") == 1)
-    same = F.col("_old").isNotNull() & F.col("_old").eqNullSafe(F.struct(*[F.col(c) for c in cols]))
-    return winners.select(*cols, (F.col("_src") == 1).alias("_from_source"), (~same).alias("_changed"))
+    version = [F.col("arrival_tm")] + [F.col(c) for c in rest]
+    t = target.select(*EVENT_KEY, *order, F.lit(0).alias("_src"))
+    s = source.select(*EVENT_KEY, *order, F.lit(1).alias("_src"))
+    best = t.unionByName(s).groupBy(*EVENT_KEY).agg(
+        F.max(F.struct(F.col("arrival_tm").alias("a"), F.col("_src").alias("src"),
+                       *[F.col(c).alias(f"v{i}") for i, c in enumerate(rest)])).alias("_win"),
+        F.max(F.when(F.col("_src") == 0, F.struct(*[c.alias(f"v{i}") for i, c in enumerate(version)])))
+        .alias("_old"))
+    winner = F.struct(F.col("_win.a").alias("v0"), *[F.col(f"_win.v{i}").alias(f"v{i + 1}")
+                                                     for i in range(len(rest))])
+    return best.select(
+        *EVENT_KEY, F.col("_win.a").alias("arrival_tm"),
+        *[F.col(f"_win.v{i}").alias(c) for i, c in enumerate(rest)],
+        (F.col("_win.src") == 1).alias("_from_source"),
+        (F.col("_old").isNull() | ~F.col("_old").eqNullSafe(winner)).alias("_changed"))
 
 
 def changed_dates(merged: DataFrame) -> DataFrame:
