@@ -7,6 +7,9 @@ different formulations where possible (self-joins and ranking instead of the
 bucketed windows of the Spark plans).
 """
 
+from tickframe.plans.analytics import QUOTE_TRADE_ANALYTICS_SQL
+from tickframe.plans.series import MOVING_AVERAGE_30M_SQL
+
 # Trades and quotes reduced to one row per event key.
 _T = """t AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -340,3 +343,49 @@ SELECT 'Q', trade_dt, symbol, exchange, event_tm, event_seq_nb, arrival_tm, bid_
        ask_size, NULL::DECIMAL(18,4)
 FROM ({END_OF_DAY_QUOTE_LOAD_SQL})
 """
+
+
+# The statements below build on the trailing-average and analytics statements.
+_MA = MOVING_AVERAGE_30M_SQL.strip()
+_ANALYTICS = QUOTE_TRADE_ANALYTICS_SQL.strip()
+
+# Each trade's distance from its trailing average.
+TRADE_DEVIATION_FROM_AVERAGE_SQL = f"""
+WITH ma AS ({_MA})
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr, mov_avg_pr,
+       CAST(trade_pr - mov_avg_pr AS DECIMAL(23,8)) AS deviation,
+       CASE WHEN mov_avg_pr <> 0 THEN 10000 * (trade_pr - mov_avg_pr)::DOUBLE / mov_avg_pr::DOUBLE END
+         AS deviation_bps
+FROM ma
+"""
+
+# Completeness of the analytical rows per date.
+ANALYTICS_COVERAGE_REPORT_SQL = f"""
+WITH a AS ({_ANALYTICS})
+SELECT trade_dt, count(*) AS quotes, count(*) FILTER (WHERE last_trade_pr IS NULL) AS no_trade,
+       count(*) FILTER (WHERE close_pr IS NULL) AS no_close, count(DISTINCT symbol) AS symbols,
+       avg(abs(bid_pr_mv))::DOUBLE AS avg_abs_bid_move
+FROM a GROUP BY ALL
+"""
+
+# Trades with their own price and average, quotes with those of the as-of trade.
+FORWARD_FILL_TRADE_STATE_SQL = f"""
+WITH ma AS ({_MA}),
+{_Q},
+m AS (
+  SELECT q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb,
+         ma.trade_pr AS last_trade_pr, ma.mov_avg_pr AS last_mov_avg_pr,
+         row_number() OVER (
+           PARTITION BY q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb
+           ORDER BY ma.event_tm DESC NULLS LAST, ma.event_seq_nb DESC NULLS LAST) AS k
+  FROM q LEFT JOIN ma
+    ON q.trade_dt = ma.trade_dt AND q.symbol = ma.symbol AND q.exchange = ma.exchange
+   AND (ma.event_tm IS NULL AND (q.event_tm IS NOT NULL OR ma.event_seq_nb <= q.event_seq_nb)
+        OR ma.event_tm < q.event_tm
+        OR (ma.event_tm = q.event_tm AND ma.event_seq_nb <= q.event_seq_nb)))
+SELECT 'T' AS rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_pr AS last_trade_pr,
+       mov_avg_pr AS last_mov_avg_pr FROM ma
+UNION ALL
+SELECT 'Q', trade_dt, symbol, exchange, event_tm, event_seq_nb, last_trade_pr, last_mov_avg_pr
+FROM m WHERE k = 1
+"""
