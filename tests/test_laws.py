@@ -287,3 +287,16 @@ def test_feeds_to_analytics_equals_enrichment_of_its_tables(spark, tmp_path):
     staged = loads.ingest(spark, feeds.csv_lines(spark, root), feeds.json_lines(spark, root), str(tmp_path / "s"))
     trades, quotes = loads.corrected_trades(staged), loads.corrected_quotes(staged)
     assert rows_of_spark(got) == rows_of_spark(analytics.enrich_quotes(trades, quotes))
+
+
+def test_sample_keeps_symbol_shares(spark):
+    root = scale_dir("sf0.1")
+    quotes = reports._quotes(spark, root)
+    n = quotes.count()
+    sample = reports.sampled_quotes(spark, root)
+    k = sample.count()
+    assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+    share = {r[0]: r[1] / n for r in quotes.groupBy("symbol").count().collect()}
+    got = {r[0]: r[1] / k for r in sample.groupBy("symbol").count().collect()}
+    for sym, s in share.items():
+        assert abs(got.get(sym, 0.0) - s) <= 4 * math.sqrt(s * (1 - s) / (n * 0.01)), sym
