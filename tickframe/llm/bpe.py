@@ -60,7 +60,8 @@ class ByteBpe:
         self.keys = keys[self.ranks]
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self.split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.codes: dict[str, bytes] = {}
+        self.special_codes = {token: i.to_bytes(4, "little") for token, i in self.special.items()}
+        self.codes = dict(self.special_codes)
 
     @staticmethod
     def _key(left, right):
@@ -128,8 +129,8 @@ class ByteBpe:
         """Make sure that ``codes`` holds every one of ``words``."""
         new = [w for w in words if w not in self.codes]
         if len(self.codes) + len(new) > CACHE_WORDS:
-            self.codes.clear()
-            new = list(words)
+            self.codes = dict(self.special_codes)
+            new = [w for w in words if w not in self.codes]
         self.codes.update(zip(new, self.encode_words(new), strict=True))
 
     def pre_tokens(self, text: str) -> list[str]:
@@ -145,10 +146,8 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
         split = [self.pre_tokens(text) for text in texts]
-        self.learn(set().union(*split) - self.special.keys())
+        self.learn(set().union(*split))
         codes = self.codes
-        for token, i in self.special.items():
-            codes[token] = np.uint32(i).astype("<u4").tobytes()
         return [b"".join(map(codes.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:

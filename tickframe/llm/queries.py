@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickframe.llm import bpe, mixing, near_dedup, quality_rules
+from tickframe.llm import bpe, mixing, near_dedup, neighbours, quality_grade, quality_rules, secrets_scan, token_counts, toxicity
 from tickframe.llm.storage import read_documents
+from tickframe.sources.tables import read_table
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +29,35 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, root)))
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels that are not held out."""
+    docs = read_documents(spark, root)
+    return toxicity.toxicity_scores(docs, toxicity.train(docs, read_table(spark, root, "labels")))
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every document, before and after long numbers are masked."""
+    return token_counts.token_counts(read_documents(spark, root))
+
+
+def grade_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality grade for every document: 0 poor, 1 well written but toxic, 2 well written and clean."""
+    docs = read_documents(spark, root)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    ratings = read_table(spark, root, "labels").select("doc_id", grade.alias("grade"))
+    return quality_grade.quality_grades(docs, quality_grade.train(docs, ratings, n_grades=3))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every string in the documents that could be a secret, judged; the string itself is shown as a digest."""
+    found = secrets_scan.scan(read_documents(spark, root))
+    return found.select("doc_id", "position", F.length("finding").alias("length"), F.sha2("finding", 256).alias("finding_sha256"),
+                        "probability", "is_secret")
