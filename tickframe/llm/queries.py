@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickframe.llm import bpe, mixing, near_dedup, neighbours, quality_grade, quality_rules, secrets_scan, token_counts, toxicity
+from tickframe.llm import bpe, mixing, near_dedup, neighbours, quality_grade, quality_rules, repeats, secrets_scan, token_counts, toxicity
 from tickframe.llm.storage import read_documents
 from tickframe.sources.tables import read_table
 
@@ -61,3 +61,9 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secrets_scan.scan(read_documents(spark, root))
     return found.select("doc_id", "position", F.length("finding").alias("length"), F.sha2("finding", 256).alias("finding_sha256"),
                         "probability", "is_secret")
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes and more that occur elsewhere too."""
+    left = repeats.without_repeats(read_documents(spark, root))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
