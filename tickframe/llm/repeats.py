@@ -27,6 +27,8 @@ WIDTH, GRAM = 200, 100
 #: An anchor can start up to this many bytes after the string it stands for.
 REACH = WIDTH - GRAM
 _PLACE = np.uint64((1 << 28) - 1)
+#: Stands for a missing ``doc_id`` in joins.
+NO_ID = -(2**63)
 #: Suffixes merged in one task, on average, and sorted into one run.
 MERGED, RUN = 20_000, 50_000
 
@@ -202,7 +204,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeats all its strings.
     """
     share_package(docs.sparkSession)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    docs = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("text_key", F.xxhash64("text")))
     spans = repeated_spans(docs).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return map_texts(docs.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans"), _cut,
+    left = map_texts(docs.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans"), _cut,
                      "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return left.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -130,7 +130,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     known = [np.frombuffer(w.encode(), np.uint8) for w in INSULTS]
     seeds = np.unique([span_hash(prefix_hash(w), np.array([0]), np.array([len(w)]))[0] for w in known])
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    base = min(max(toxic / max(n, 1), 1e-6), 1 - 1e-6)
+    if not toxic:  # nothing to learn from: the known insults decide
+        return Model(seeds, np.full(len(seeds), 4.0), -3.0)
+    base = min(max(toxic / n, 1e-6), 1 - 1e-6)
     hits, all_ = F.col("hits"), F.col("n")
     surprise = (F.when(hits > 0, hits * F.log(hits / all_ / base)).otherwise(0.0)
                 + F.when(all_ > hits, (all_ - hits) * F.log((all_ - hits) / all_ / (1 - base))).otherwise(0.0))
@@ -157,8 +159,6 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             votes[d, v] = 1
     votes[:, -2:] = np.array([r["loud"] for r in rows], float).reshape(-1, 2)
     posterior = posterior_labels(votes, np.array([r["label"] for r in rows]))
-    if not toxic:  # nothing to learn from: the known insults decide
-        return Model(seeds, np.full(len(seeds), 4.0), -3.0)
     return Model(lexicon, *fit_linear(document, column, len(lexicon), posterior))
 
 
