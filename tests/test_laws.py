@@ -77,9 +77,58 @@ def test_incremental_ingest_over_growing_inputs(spark, tmp_path):
     assert got.select("source", "line_id").distinct().count() == got.count()
 
 
+def test_retry_after_a_stop_before_the_ledger_adds_nothing(spark, tmp_path):
+    root = scale_dir(ROOT)
+    csv, js = feeds.csv_lines(spark, root).limit(300), feeds.json_lines(spark, root).limit(200)
+    staging, ledger = str(tmp_path / "staging"), str(tmp_path / "ledger")
+    # The first run stops after it has written its rows and before it lists its files.
+    loads.write_staged(loads.staged_rows(csv, js), f"{staging}/run=a")
+    for _ in range(2):
+        loads.ingest_new_files(spark, csv, js, staging, ledger, "a")
+        assert loads.read_incremental_staging(spark, staging, ledger).count() == csv.count() + js.count()
+
+
+def test_resume_replaces_staged_dates_in_both_tables(spark, tmp_path):
+    out, day, other = str(tmp_path), dt.date(2026, 2, 4), dt.date(2000, 1, 3)
+    staged = loads._staged_events(spark, scale_dir("odd"))
+    trades, quotes = loads.corrected_trades(staged), loads.corrected_quotes(staged)
+    # A stopped run left some rows twice, and a date that staging does not hold.
+    for table, rows in (("trade", trades), ("quote", quotes)):
+        part = rows.where(F.hour("event_tm") < 12)
+        for extra in (part, part, rows.limit(5).withColumn("trade_dt", F.lit(other))):
+            extra.write.mode("append").partitionBy("trade_dt").parquet(f"{out}/{table}")
+    # That day has quotes only, so its left-over trades must go too; so must those without a date.
+    batch = staged.where((F.col("partition") == "Q") | ~F.coalesce(F.col("trade_dt") == day, F.lit(True)))
+    for _ in range(2):
+        found = loads.resume_end_of_day(spark, batch, out)
+        expected = loads.published(loads.corrected_trades(batch), loads.corrected_quotes(batch))
+        kept = found.where(~F.col("trade_dt").eqNullSafe(F.lit(other)))
+        assert rows_of_spark(kept) == rows_of_spark(expected)
+        assert found.where(F.col("trade_dt") == other).count() == 10
+
+
+def test_merges_keep_rows_without_a_date_and_collapse_repeats(spark, tmp_path):
+    root = scale_dir("odd")
+    for merge, name in ((loads.merge_corrections_into_trades, "trade"), (loads.merge_corrections_into_quotes, "quote")):
+        found = merge(spark, root, str(tmp_path))
+        keys = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
+        events = loads._staged_events(spark, root).where(F.col("partition") == name[0].upper()).select(keys)
+        either = spark.read.parquet(f"{root}/{name}_ticks.parquet").select(keys).unionByName(events).distinct()
+        assert found.count() == either.count() == found.select(keys).distinct().count()
+        assert found.where("trade_dt is null").count() == either.where("trade_dt is null").count()
+        again = merge(spark, root, str(tmp_path))
+        assert rows_of_spark(again) == rows_of_spark(found)
+
+
+def test_decoding_feeds_needs_no_shuffle(spark):
+    root = scale_dir(ROOT)
+    staged = loads.staged_rows(feeds.csv_lines(spark, root), feeds.json_lines(spark, root))
+    assert "Exchange" not in staged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merge_twice_changes_nothing(spark):
     root = scale_dir(ROOT)
-    once = loads.merged_trades(spark, root)
+    once = loads.merge_corrections_into_trades(spark, root)
     from tickframe.operators.merge import merge_versions
     staged = loads._staged_events(spark, root).where(F.col("partition") == "T")
     twice = merge_versions(once, trades_of(staged), ["arrival_tm", "trade_pr"])

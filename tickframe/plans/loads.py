@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickframe.operators import tracker
@@ -15,7 +15,7 @@ from tickframe.plans.feeds import csv_lines, json_lines
 from tickframe.plans.tracking import status_writes, today
 from tickframe.schema import (INGESTED_SCHEMA, PUBLISHED_COLUMNS, QUOTE_SCHEMA, STAGED_SCHEMA,
                               TRADE_SCHEMA)
-from tickframe.sources.sinks import append_staged, write_by_date, write_staged
+from tickframe.sources.sinks import write_by_date, write_staged
 from tickframe.sources.tables import read_partitioned, read_table
 from tickframe.sources.workspace import run_folder, shared_root
 
@@ -49,19 +49,22 @@ def ingest_new_files(spark: SparkSession, csv: DataFrame, json: DataFrame, stagi
     The staged rows of this run go to ``staging_path/run=<run_id>``; the
     ledger (file_path, run) is written after them, and readers take only runs
     the ledger names (see ``read_incremental_staging``).  A run that stops in
-    between leaves rows no reader sees, and its files are picked up again.
+    between leaves rows no reader sees; its files are picked up again, and a
+    retry under the same id replaces those rows.  A run that the ledger lists
+    already is complete, so repeating it changes nothing.
     """
     ledger = read_partitioned(spark, ledger_path, LEDGER_SCHEMA)
+    run_path = f"{staging_path}/run={run_id}"
+    if ledger.where(F.col("run") == run_id).limit(1).count():
+        return read_partitioned(spark, run_path, INGESTED_SCHEMA)
     done = ledger.select("file_path").distinct()
     new_csv = csv.join(done, "file_path", "left_anti")
     new_json = json.join(done, "file_path", "left_anti")
     rows = staged_rows(new_csv, new_json)
-    append_staged(rows, f"{staging_path}/run={run_id}")
+    write_staged(rows, run_path)
     files = new_csv.select("file_path").unionByName(new_json.select("file_path")).distinct()
     files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(ledger_path)
-    return read_partitioned(spark, f"{staging_path}/run={run_id}", INGESTED_SCHEMA)
-
-
+    return read_partitioned(spark, run_path, INGESTED_SCHEMA)
 
 
 def read_incremental_staging(spark: SparkSession, staging_path: str, ledger_path: str) -> DataFrame:
@@ -134,46 +137,86 @@ def end_of_day_quote_load(spark: SparkSession, root: str) -> DataFrame:
 def resume_end_of_day(spark: SparkSession, staged: DataFrame, out_root: str) -> DataFrame:
     """Finish an end-of-day load that stopped part way through publishing.
 
-    Each date present in staging is replaced as a whole, so partial or
-    duplicated files of a stopped run vanish; dates absent from staging stay
-    as they are.  Running it again changes nothing.
+    Each date present in staging is replaced as a whole in both tables, also
+    where it has only trades or only quotes, so partial or duplicated files of
+    a stopped run vanish; dates absent from staging stay as they are.  Running
+    it again changes nothing.
     """
-    return publish_end_of_day(spark, staged, out_root)
+    publish_end_of_day(spark, staged, out_root)
+    # One row per business date and record type.
+    kinds = staged.where(F.col("partition").isin("T", "Q")).select("trade_dt", "partition").distinct().collect()
+    tables = [("T", TRADE_TABLE, TRADE_SCHEMA), ("Q", QUOTE_TABLE, QUOTE_SCHEMA)]
+    for kind, table, schema in tables:
+        path = f"{out_root}/{table}"
+        for day in {r["trade_dt"] for r in kinds} - {r["trade_dt"] for r in kinds if r["partition"] == kind}:
+            left = read_partitioned(spark, path, schema).where(F.col("trade_dt").eqNullSafe(F.lit(day)))
+            if left.limit(1).count():
+                folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+                nothing = spark.createDataFrame([], schema).drop("trade_dt")
+                nothing.write.mode("overwrite").parquet(f"{path}/trade_dt={folder}")
+    return published(*(read_partitioned(spark, f"{out_root}/{table}", schema) for _, table, schema in tables))
+
+
+def resume_end_of_day_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publish all staged dates under ``out_root``, over whatever a stopped run left there."""
+    return resume_end_of_day(spark, _staged_events(spark, root), out_root or run_folder(spark, "resume_end_of_day_load"))
 
 
 # ------------------------------------------------------------ merges
 
+TRADE_ORDER = ["arrival_tm", "trade_pr"]
+QUOTE_ORDER = ["arrival_tm", "bid_pr", "bid_size", "ask_pr", "ask_size"]
+
+
 def publish_merge(spark: SparkSession, table_path: str, source: DataFrame, schema, order) -> DataFrame:
     """Upsert ``source`` versions into the date-partitioned table at ``table_path``.
 
-    Only dates that receive a new or changed row are rewritten; the merged
-    rows of those dates are checkpointed first, so the table can be replaced
-    while it is also the input.
+    Only the source's dates are read and merged, and of those only the ones
+    that receive a new or changed row are rewritten (a missing date counts as
+    a date).  The merged rows are checkpointed first, so the table can be
+    replaced while it is also the input.  Returns the table with one row per
+    event key; repeats in untouched dates stay in their files.
     """
     shared_root(spark)  # merged rows are checkpointed into the shared folder
+    source = source.select(*schema.fieldNames())
+    # At most one row per business date.
+    days = [r["trade_dt"] for r in source.select("trade_dt").distinct().collect()]
+
+    def dated(days: list) -> Column:
+        known = F.col("trade_dt").isin([F.lit(d) for d in days if d is not None])
+        return F.coalesce(known, F.lit(False)) | (F.col("trade_dt").isNull() & F.lit(None in days))
+
     target = read_partitioned(spark, table_path, schema)
-    merged = merge_versions(target, source.select(*schema.fieldNames()), order)
-    dates = changed_dates(merged)
-    rewrite = merged.join(dates, "trade_dt", "left_semi").select(*schema.fieldNames()).checkpoint()
-    write_by_date(rewrite, table_path)
-    return read_partitioned(spark, table_path, schema)
+    merged = merge_versions(target.where(dated(days)), source, order).checkpoint()
+    changed = [r["trade_dt"] for r in changed_dates(merged).collect()]
+    write_by_date(merged.where(dated(changed)).select(*schema.fieldNames()), table_path)
+    table = read_partitioned(spark, table_path, schema)
+    return merge_versions(table, table.where(F.lit(False)), order).select(*schema.fieldNames())
 
 
-def merged_trades(spark: SparkSession, root: str) -> DataFrame:
-    """The published trades upserted with the staged trade versions (no write)."""
-    staged = _staged_events(spark, root).where(F.col("partition") == "T")
-    target = read_table(spark, root, "trade_ticks", TRADE_SCHEMA)
-    merged = merge_versions(target, trades_of(staged), ["arrival_tm", "trade_pr"])
-    return merged.drop("_from_source", "_changed")
+def _merge_staged(spark: SparkSession, root: str, table_path: str, kind: str, name: str, schema, versions, order) -> DataFrame:
+    staged = _staged_events(spark, root).where(F.col("partition") == kind)
+    if not read_partitioned(spark, table_path, schema).limit(1).count():
+        write_by_date(read_table(spark, root, name, schema), table_path)
+    return publish_merge(spark, table_path, versions(staged), schema, order)
 
 
-def merged_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """The published quotes upserted with the staged quote versions (no write)."""
-    staged = _staged_events(spark, root).where(F.col("partition") == "Q")
-    target = read_table(spark, root, "quote_ticks", QUOTE_SCHEMA)
-    merged = merge_versions(target, quotes_of(staged),
-                            ["arrival_tm", "bid_pr", "bid_size", "ask_pr", "ask_size"])
-    return merged.drop("_from_source", "_changed")
+def merge_corrections_into_trades(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Upsert staged trade versions into the published trades under ``out_root``.
+
+    A table that does not exist there yet starts as ``trade_ticks``.
+    """
+    path = f"{out_root or run_folder(spark, 'merge_corrections_into_trades')}/{TRADE_TABLE}"
+    return _merge_staged(spark, root, path, "T", "trade_ticks", TRADE_SCHEMA, trades_of, TRADE_ORDER)
+
+
+def merge_corrections_into_quotes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Upsert staged quote versions into the published quotes under ``out_root``.
+
+    A table that does not exist there yet starts as ``quote_ticks``.
+    """
+    path = f"{out_root or run_folder(spark, 'merge_corrections_into_quotes')}/{QUOTE_TABLE}"
+    return _merge_staged(spark, root, path, "Q", "quote_ticks", QUOTE_SCHEMA, quotes_of, QUOTE_ORDER)
 
 
 # ------------------------------------------------------------ tracked runs

@@ -52,21 +52,6 @@ def on_days(df: DataFrame, *days: dt.date) -> DataFrame:
     return df.where(F.col("trade_dt").isin([F.lit(d) for d in days]))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row-wise work one task per core when the input has fewer splits.
-
-    A small table stored as one file is a single split, which would leave
-    all but one core idle while decoding.  Only then are rows redistributed
-    (round-robin, which Spark makes deterministic for retries); a large input
-    already has many splits and is left as it is, so no raw data is shuffled
-    at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_day(spark: SparkSession, path: str, schema: StructType, day: dt.date) -> DataFrame:
     """One business date of a date-partitioned table (only that folder is read)."""
     return on_days(read_partitioned(spark, path, schema), day)
