@@ -32,7 +32,7 @@ _LATIN = re.compile(rf" ?[{_LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^{_LET
 #: Longer pre-tokens are merged one pair at a time, in order of rank.
 LONG_WORD = 1000
 #: Pre-tokens whose codes a worker keeps; beyond that it starts afresh.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 _NO_RANK = np.int64(1 << 40)
 
 

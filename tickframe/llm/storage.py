@@ -13,7 +13,7 @@ from tickframe.sources.tables import read_table
 from tickframe.sources.workspace import run_folder
 
 #: Largest Arrow batch handed to a Python worker, so that long texts cannot fill its memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES, BATCH_ROWS = 4 << 20, 500
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +49,8 @@ def map_texts(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable
     """``mapInArrow`` with batches bounded in bytes as well as rows."""
     share_package(df.sparkSession)
     conf = df.sparkSession.conf
-    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > 2000:
-        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df.mapInArrow(work, schema)
 
