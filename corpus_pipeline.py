@@ -14,21 +14,21 @@ from tickframe.llm.storage import read_documents, saved
 from tickframe.sources.tables import read_table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``; ids are unique there."""
-    return docs.join(saved(chosen.select("doc_id").distinct(), "chosen"), "doc_id", "left_semi").select(*docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``, usually the smaller part of all ids."""
+    ids = saved(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
+    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     scores = toxicity.toxicity_scores(docs, toxicity.train(docs, read_table(spark, root, "labels")))
-    toxic = saved(scores.where("predicted = 1").select("doc_id").distinct(), "toxic").withColumnRenamed("doc_id", "toxic_id")
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    return _without(docs, scores.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return _only(docs, near_dedup.duplicate_groups(docs).where("kept"))
+    return _without(docs, near_dedup.duplicate_groups(docs).where("not kept"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
