@@ -5,22 +5,22 @@ import random
 
 import pytest
 
-from tickframe.operators.timeseries import asof_backward, latest_per_member
+from tickframe.operators.timeseries import asof_backward, ewma, latest_per_member
 
 BY = ["trade_dt", "symbol", "exchange"]
 ORDER = ["event_tm", "event_seq_nb"]
 
 
-def _ticks(seed: int, n: int):
+def _ticks(seed: int, n: int, untimed: float = 0.05, sequence: int = 30):
     rnd = random.Random(seed)
     base = dt.datetime(2024, 1, 3, 9, 30)
     rows = []
     for i in range(n):
         # Times cluster on a coarse grid so equal times and bucket edges are common.
-        t = None if rnd.random() < 0.05 else base + dt.timedelta(seconds=rnd.choice([0, 59, 60, 61, 119, 120]) +
+        t = None if rnd.random() < untimed else base + dt.timedelta(seconds=rnd.choice([0, 59, 60, 61, 119, 120]) +
                                                                    60 * rnd.randint(0, 40))
         rows.append((dt.date(2024, 1, 3), rnd.choice(["HOT", "HOT", "HOT", "COLD"]), rnd.choice(["XA", "XB"]),
-                     t, rnd.randint(0, 30), i))
+                     t, rnd.randint(-sequence, sequence), i))
     return rows
 
 
@@ -28,11 +28,11 @@ def _key(r):
     return (r[3] is not None, r[3] or dt.datetime.min, r[4])
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize(("seed", "untimed", "sequence"), [(1, 0.05, 30), (2, 0.7, 9000)])
 @pytest.mark.parametrize("right_first", [True, False])
-def test_asof_matches_brute_force(spark, seed, right_first):
+def test_asof_matches_brute_force(spark, seed, untimed, sequence, right_first):
     schema = "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb int, v int"
-    left_rows, right_rows = _ticks(seed, 600), _ticks(seed + 100, 600)
+    left_rows, right_rows = (_ticks(s, 600, untimed, sequence) for s in (seed, seed + 100))
     # One row per event key on each side, as after correction.
     left_rows = list({(r[0], r[1], r[2], r[3], r[4]): r for r in left_rows}.values())
     right_rows = list({(r[0], r[1], r[2], r[3], r[4]): r for r in right_rows}.values())
@@ -64,3 +64,15 @@ def test_latest_per_member_matches_brute_force(spark):
             cands = [r for r in rows if r[1] == q[1] and r[2] == venue and _key(r) <= _key(q)]
             want.append(max(cands, key=_key)[5] if cands else None)
         assert got[(q[1], q[2], q[3], q[4])] == tuple(want), q
+
+
+@pytest.mark.parametrize("alpha", [0.1, 0.9])
+def test_ewma_matches_the_recurrence(spark, alpha):
+    schema = "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb int, v int"
+    rows = list({r[:5]: r for r in _ticks(7, 9000, 0.3, 3000)}.values())
+    got = {tuple(r)[:5]: r["ewma"] for r in ewma(spark.createDataFrame(rows, schema), BY, ORDER, "v", alpha).collect()}
+    assert len(got) == len(rows)
+    state = {}
+    for r in sorted(rows, key=_key):
+        state[r[:3]] = alpha * r[5] + (1 - alpha) * state[r[:3]] if r[:3] in state else float(r[5])
+        assert got[r[:5]] == pytest.approx(state[r[:3]], rel=1e-9)

@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tickframe.functions.decimals import with_exact_mean
 from tickframe.functions.timecols import epoch_micros, epoch_seconds
 
-# Bucket key used for rows without a time; it sorts before every real bucket,
-# as NULL times sort first.
+# Buckets of rows without a time start here; they sort before every real
+# bucket, as NULL times sort first.
 NO_TIME_BUCKET = -(2 ** 62)
+# Range of sequence numbers that shares a bucket among rows without a time.
+NO_TIME_RANGE = 1024
 
 
 def moving_average(trades: DataFrame, by: Sequence[str] = ("trade_dt", "symbol"),
@@ -60,15 +62,21 @@ def moving_average(trades: DataFrame, by: Sequence[str] = ("trade_dt", "symbol")
     return joined.select(*trades.columns, out)
 
 
-def _bucket(time: Column, bucket_seconds: int) -> Column:
-    return F.coalesce(F.floor(epoch_seconds(time) / F.lit(bucket_seconds)).cast("long"),
-                      F.lit(NO_TIME_BUCKET).cast("long"))
+def _bucket(order: Sequence[str], bucket_seconds: int) -> Column:
+    """Bucket of a row in a series ordered by a time and an integer sequence number.
+
+    Buckets follow that order.  Rows without a time are cut by ranges of their
+    sequence number, so that no task gets all of them.
+    """
+    time, sequence = order
+    untimed = F.floor(F.col(sequence) / F.lit(NO_TIME_RANGE)).cast("long") + F.lit(NO_TIME_BUCKET + 2 ** 61)
+    return F.coalesce(F.floor(epoch_seconds(F.col(time)) / F.lit(bucket_seconds)).cast("long"),
+                      untimed, F.lit(NO_TIME_BUCKET).cast("long"))
 
 
 def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: Sequence[str],
                   values: Sequence[str], out: str = "_match", right_first_on_tie: bool = True,
-                  bucket_time: str = "event_tm", bucket_seconds: int = 60,
-                  series: DataFrame | None = None) -> DataFrame:
+                  bucket_seconds: int = 60, series: DataFrame | None = None) -> DataFrame:
     """Attach to each left row the last right row at or before it.
 
     Rows are compared within ``by`` on the ``order`` columns (ascending, NULLs
@@ -82,8 +90,8 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
     close); its columns are attached through the same per-bucket table, so
     they cost no extra shuffle of the left rows.
 
-    ``by`` columns must not be NULL; ``bucket_time`` must be the first
-    ``order`` column.
+    ``by`` columns must not be NULL; ``order`` is a time and an integer
+    sequence number.
     """
     by, order, values = list(by), list(order), list(values)
     bucket = "_bucket"
@@ -93,11 +101,11 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
 
     r = right.select(
         *by, *order,
-        _bucket(F.col(bucket_time), bucket_seconds).alias(bucket),
+        _bucket(order, bucket_seconds).alias(bucket),
         F.lit(right_kind).alias(kind),
         F.struct(*[F.col(c) for c in state_fields]).alias("_state"),
     )
-    l_rows = left.withColumn(bucket, _bucket(F.col(bucket_time), bucket_seconds)) \
+    l_rows = left.withColumn(bucket, _bucket(order, bucket_seconds)) \
                  .withColumn(kind, F.lit(left_kind))
     timeline = l_rows.unionByName(r, allowMissingColumns=True)
 
@@ -121,50 +129,31 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
     return matched.where(F.col(kind) == left_kind).select(*left.columns, out, *series_cols)
 
 
-def sessionize(df: DataFrame, by: Sequence[str], time: str, gap_seconds: int,
-               bucket_seconds: int = 3600, out: str = "session") -> DataFrame:
-    """Number the activity sessions of each ``by`` group.
+def sessions(df: DataFrame, by: Sequence[str], time: str, value: str, gap_seconds: int) -> DataFrame:
+    """Activity sessions of each ``by`` group: ``start, end, n, high, low`` of ``value``.
 
-    Rows ordered by ``time`` start a new session when they come more than
-    ``gap_seconds`` after the previous row.  Rows without a time are dropped.
-    Session numbers start at 1 per group.
-
-    Each group is cut into time buckets: gaps inside a bucket come from a
-    window over the bucket, gaps at bucket edges from a per-bucket summary
-    (first and last time) whose window has one row per bucket, and a running
-    count over the buckets turns local numbers into group-wide ones.  No
-    task ever holds more than one bucket of one group.
+    A row more than ``gap_seconds`` (at least 1) after the previous one starts
+    a new session; rows without a time are left out.  No session can break
+    inside a second, so rows are first reduced to one per second, and the
+    window sees at most 86,400 rows per group and day.
     """
-    by = list(by)
-    t = F.col(time)
-    rows = df.where(t.isNotNull()).withColumn("_b", F.floor(epoch_seconds(t) / F.lit(bucket_seconds)))
-    in_bucket = Window.partitionBy(*by, "_b").orderBy(time)
-    micros = epoch_micros(t)
-    prev = F.lag(micros).over(in_bucket)
-    rows = rows.withColumn("_first", prev.isNull()) \
-        .withColumn("_new", prev.isNotNull() & (micros - prev > F.lit(gap_seconds * 1_000_000)))
-    summary = rows.groupBy(*by, "_b").agg(
-        F.min(micros).alias("_lo"), F.max(micros).alias("_hi"),
-        F.count(F.when(F.col("_new"), 1)).alias("_starts"))
-    over_buckets = Window.partitionBy(*by).orderBy("_b")
-    prev_hi = F.lag("_hi").over(over_buckets)
-    summary = summary.withColumn(
-        "_bucket_new", prev_hi.isNull() | (F.col("_lo") - prev_hi > F.lit(gap_seconds * 1_000_000)))
-    before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn(
-        "_offset", F.coalesce(F.sum(F.col("_bucket_new").cast("long") + F.col("_starts")).over(before),
-                              F.lit(0)))
-    rows = rows.join(summary.select(*by, "_b", "_offset", "_bucket_new"), by + ["_b"])
-    flag = F.when(F.col("_first"), F.col("_bucket_new")).otherwise(F.col("_new")).cast("long")
-    # A range frame counts the starts of all rows up to and including the
-    # row's time, so rows sharing a time agree whatever order ties sort in.
-    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn(out, F.col("_offset") + F.sum(flag).over(running))
-    return rows.drop("_b", "_first", "_new", "_offset", "_bucket_new")
+    if gap_seconds < 1:
+        raise ValueError("gap_seconds must be at least 1")
+    t, v = F.col(time), F.col(value)
+    per_second = df.where(t.isNotNull()).groupBy(*by, epoch_seconds(t).alias("_s")).agg(
+        F.min(t).alias("start"), F.max(t).alias("end"), F.count(F.lit(1)).alias("n"),
+        F.max(v).alias("high"), F.min(v).alias("low"))
+    in_order = Window.partitionBy(*by).orderBy("_s")
+    quiet = epoch_micros(F.col("start")) - epoch_micros(F.lag("end").over(in_order))
+    numbered = per_second.withColumn("_new", (quiet > F.lit(gap_seconds * 1_000_000)).cast("long")) \
+        .withColumn("_session", F.coalesce(F.sum("_new").over(in_order), F.lit(0)))
+    return numbered.groupBy(*by, "_session").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"),
+        F.max("high").alias("high"), F.min("low").alias("low")).drop("_session")
 
 
 def latest_per_member(df: DataFrame, by: Sequence[str], order: Sequence[str], member: str,
-                      members: Sequence[str], values: Sequence[str], bucket_time: str = "event_tm",
+                      members: Sequence[str], values: Sequence[str],
                       bucket_seconds: int = 60) -> DataFrame:
     """For every row, each member's latest row at or before it within ``by``.
 
@@ -175,7 +164,7 @@ def latest_per_member(df: DataFrame, by: Sequence[str], order: Sequence[str], me
     time buckets, with one carried-in state per bucket and member.
     """
     by, order, values = list(by), list(order), list(values)
-    rows = df.withColumn("_b", _bucket(F.col(bucket_time), bucket_seconds))
+    rows = df.withColumn("_b", _bucket(order, bucket_seconds))
     state = F.struct(*[F.col(c) for c in order + values])
     per_bucket = rows.groupBy(*by, "_b").agg(*[
         F.max(F.when(F.col(member) == m, state)).alias(f"_l{i}") for i, m in enumerate(members)])
@@ -194,7 +183,7 @@ def latest_per_member(df: DataFrame, by: Sequence[str], order: Sequence[str], me
 
 
 def ewma(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, alpha: float,
-         bucket_time: str = "event_tm", bucket_seconds: int = 60, out: str = "ewma") -> DataFrame:
+         bucket_seconds: int = 60, out: str = "ewma") -> DataFrame:
     """Exponentially weighted average of ``value`` along ``order`` within ``by``, in doubles.
 
     The first row of a group has its own value; each later one
@@ -218,7 +207,7 @@ def ewma(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, alp
     decay = 1.0 - alpha
     chunk = max(1, int(300 / -math.log(decay)))
 
-    rows = df.withColumn("_b", _bucket(F.col(bucket_time), bucket_seconds))
+    rows = df.withColumn("_b", _bucket(order, bucket_seconds))
     in_bucket = Window.partitionBy(*by, "_b").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     rows = rows.withColumn("_k", F.row_number().over(in_bucket))
     sizes = rows.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_n"))

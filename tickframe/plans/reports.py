@@ -7,7 +7,7 @@ from tickframe.functions.timecols import floor_to
 from tickframe.operators import quality
 from tickframe.operators.dedup import latest_quotes, latest_trades
 from tickframe.operators.market import daily_bars, latest_earlier_close
-from tickframe.operators.timeseries import asof_backward, ewma, latest_per_member, sessionize
+from tickframe.operators.timeseries import asof_backward, ewma, latest_per_member, sessions
 from tickframe.plans.analytics import enrich_quotes, trades_with_average
 from tickframe.schema import EVENT_KEY, SERIES_KEY, STAGED_SCHEMA
 from tickframe.sources.tables import read_quotes, read_table, read_trades
@@ -156,11 +156,9 @@ def top_symbols_by_activity(spark: SparkSession, root: str, k: int = 10) -> Data
 
 def trade_burst_sessions(spark: SparkSession, root: str, gap: int = 60) -> DataFrame:
     """Bursts of trading per symbol and date, split by quiet gaps longer than ``gap`` seconds."""
-    t = sessionize(_trades(spark, root), ["trade_dt", "symbol"], "event_tm", gap, out="_session")
-    return t.groupBy("trade_dt", "symbol", "_session").agg(
-        F.min("event_tm").alias("session_start"), F.max("event_tm").alias("session_end"),
-        F.count(F.lit(1)).alias("trades"), F.max("trade_pr").alias("high_pr"),
-        F.min("trade_pr").alias("low_pr")).drop("_session")
+    bursts = sessions(_trades(spark, root), ["trade_dt", "symbol"], "event_tm", "trade_pr", gap)
+    return bursts.withColumnsRenamed({"start": "session_start", "end": "session_end", "n": "trades",
+                                      "high": "high_pr", "low": "low_pr"})
 
 
 def daily_trade_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +279,7 @@ def consolidated_best_quote(spark: SparkSession, root: str) -> DataFrame:
     pivot, and each gets its own carried state.
     """
     q = _quotes(spark, root)
-    venues = sorted(r["exchange"] for r in q.select("exchange").distinct().collect()
+    venues = sorted(r["exchange"] for r in read_quotes(spark, root).select("exchange").distinct().collect()
                     if r["exchange"] is not None)
     if not venues:
         venues = [""]
