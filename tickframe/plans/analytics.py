@@ -190,12 +190,7 @@ def quote_trade_analytics_for_date(spark: SparkSession, root: str, day: dt.date
     status = tracker.status_of(writes, [ing, ana])
     if status[ing] != tracker.SUCCESS or status[ana] == tracker.RUNNING:
         return spark.createDataFrame([], ANALYTICAL_SCHEMA)
-    tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.RUNNING)
-    try:
+    with tracker.tracked(spark, log, tracker.ANALYTICS_JOB, run_date):
         enriched = enrich_quotes_for_date(read_trades(spark, root), read_quotes(spark, root), day)
         published = publish_analytics(spark, enriched, out_root)
-    except Exception:
-        tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.FAILED)
-        raise
-    tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.SUCCESS)
     return published.where(F.col("trade_dt") == F.lit(day))

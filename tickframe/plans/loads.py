@@ -242,14 +242,9 @@ def ingestion_run(spark: SparkSession, root: str, run_date: dt.date | None = Non
     jid = tracker.job_id(tracker.INGESTION_JOB, run_date)
     if tracker.status_of(writes, [jid])[jid] == tracker.RUNNING:
         return _empty_published(spark)
-    tracker.record_status(spark, log, tracker.INGESTION_JOB, run_date, tracker.RUNNING)
-    try:
+    with tracker.tracked(spark, log, tracker.INGESTION_JOB, run_date):
         staged = ingest(spark, csv_lines(spark, root), json_lines(spark, root), f"{out_root}/{STAGING_TABLE}")
         result = publish_end_of_day(spark, staged, out_root)
-    except Exception:
-        tracker.record_status(spark, log, tracker.INGESTION_JOB, run_date, tracker.FAILED)
-        raise
-    tracker.record_status(spark, log, tracker.INGESTION_JOB, run_date, tracker.SUCCESS)
     return result
 
 
@@ -269,13 +264,8 @@ def reporter_reload(spark: SparkSession, root: str, run_date: dt.date | None = N
     status = tracker.status_of(writes, [ing, ana])
     if status[ing] != tracker.SUCCESS or status[ana] == tracker.RUNNING:
         return _empty_published(spark)
-    tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.RUNNING)
-    try:
+    with tracker.tracked(spark, log, tracker.ANALYTICS_JOB, run_date):
         result = publish_end_of_day(spark, _staged_events(spark, root), out_root)
-    except Exception:
-        tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.FAILED)
-        raise
-    tracker.record_status(spark, log, tracker.ANALYTICS_JOB, run_date, tracker.SUCCESS)
     return result
 
 
