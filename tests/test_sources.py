@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tickframe.plans import analytics
 from tickframe.sources.feeds import read_feed_files
 from tickframe.sources.sinks import write_by_date
 from tickframe.sources.tables import read_partitioned
+from tickframe.sources.workspace import scratch_tables
 from tickframe.schema import QUOTE_SCHEMA, TRADE_SCHEMA
 
 
@@ -68,6 +70,24 @@ def test_flagship_plan_stays_in_the_jvm(spark):
         assert node not in plan
 
 
+def test_flagship_reads_and_reduces_each_table_once(spark):
+    root, plans = scale_dir("sf0.001"), []
+    with scratch_tables(spark, "test") as keep:
+        def kept(df, name):
+            plans.append(_plan(df))
+            return keep(df, name)
+        enriched = analytics.enrich_quotes(analytics.read_trades(spark, root), analytics.read_quotes(spark, root), kept)
+        plans.append(_plan(enriched))
+        count = enriched.count()
+        files = enriched.inputFiles()
+    text = "\n".join(plans)
+    for table in ("trade_ticks", "quote_ticks"):
+        assert len(re.findall(rf"FileScan parquet .*{table}", text)) == 1
+    assert sum("_version_rank" in plan for plan in plans) == 2 and "_version_rank" not in plans[-1]
+    assert count == analytics.latest_quotes(analytics.read_quotes(spark, root)).count()
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in files)
+
+
 def test_day_scans_prune_partitions(spark, tmp_path):
     root = scale_dir("sf0.001")
     t_path, q_path = str(tmp_path / "trade"), str(tmp_path / "quote")

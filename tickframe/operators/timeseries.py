@@ -90,10 +90,11 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
     close); its columns are attached through the same per-bucket table, so
     they cost no extra shuffle of the left rows.
 
-    ``by`` columns must not be NULL; ``order`` is a time and an integer
-    sequence number.
+    A NULL in a ``by`` column matches nothing; ``order`` is a time and an
+    integer sequence number.
     """
     by, order, values = list(by), list(order), list(values)
+    right = right.dropna(subset=by)
     bucket = "_bucket"
     kind = "_kind"
     state_fields = order + values

@@ -1,6 +1,7 @@
 """The quote analytics job: last trade, trailing average and prior-close moves per quote."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -10,7 +11,7 @@ from tickframe.operators.timeseries import asof_backward, moving_average
 from tickframe.schema import ANALYTICAL_COLUMNS, ANALYTICAL_SCHEMA, SERIES_KEY
 from tickframe.sources.sinks import write_by_date
 from tickframe.sources.tables import read_partitioned, read_quotes, read_trades
-from tickframe.sources.workspace import run_folder
+from tickframe.sources.workspace import run_folder, scratch_tables
 
 ANALYTICAL_TABLE = "quote-trade-analytical"
 
@@ -21,6 +22,10 @@ def trades_with_average(trades: DataFrame) -> DataFrame:
                           value="trade_pr", seconds=1800, out="mov_avg_pr")
 
 
+def _in_plan(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def _keyed() -> Column:
     """Date, symbol and venue all present."""
     return F.col("trade_dt").isNotNull() & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
@@ -35,50 +40,48 @@ def enrich_latest(trades: DataFrame, quotes: DataFrame, closes: DataFrame) -> Da
     first, a full tie counting as earlier.
 
     A NULL date, symbol or venue matches nothing, so such quotes come back
-    unenriched.  Filtering the keys up front gives every branch of the plan
-    the same input, which lets adaptive execution share one shuffle of each
-    table instead of repeating it per branch.
+    unenriched.
     """
-    keyed_quotes = quotes.where(_keyed())
     matched = asof_backward(
-        keyed_quotes, trades.where(_keyed()), by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
+        quotes, trades, by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
         values=["trade_pr", "mov_avg_pr"], out="_trade", right_first_on_tie=True,
-        series=closes.where(_keyed()).select(*SERIES_KEY, "close_pr"))
+        series=closes.select(*SERIES_KEY, "close_pr"))
     quote_cols = [c for c in quotes.columns if c != "arrival_tm"]
     enriched = matched.select(
         *quote_cols,
         F.col("_trade.trade_pr").alias("last_trade_pr"),
         F.col("_trade.mov_avg_pr").alias("last_mov_avg_pr"),
         F.col("close_pr").cast("decimal(18,4)").alias("close_pr"))
-    unkeyed = quotes.where(~_keyed()).select(
-        *quote_cols,
-        F.lit(None).cast("decimal(18,4)").alias("last_trade_pr"),
-        F.lit(None).cast("decimal(22,8)").alias("last_mov_avg_pr"),
-        F.lit(None).cast("decimal(18,4)").alias("close_pr"))
-    return with_price_moves(enriched.unionByName(unkeyed)).select(*ANALYTICAL_COLUMNS)
+    return with_price_moves(enriched).select(*ANALYTICAL_COLUMNS)
 
 
-def enrich_quotes(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+def enrich_quotes(trades: DataFrame, quotes: DataFrame,
+                  keep: Callable[[DataFrame, str], DataFrame] = _in_plan) -> DataFrame:
     """The 14-column analytical rows for every quote of every date.
 
     ``trades`` and ``quotes`` are published tables that may still hold
     repeated or corrected versions; each is first reduced to its latest
     version per event key.  Every window and join is keyed by ``trade_dt``,
     so one run over many dates equals the union of single-date runs.
+
+    The reduced tables and the averages are each needed more than once.
+    ``keep(df, name)`` may write them (see ``scratch_tables``); by default
+    they are part of the plan and worked out again for every use.
     """
-    t = latest_trades(trades).where(_keyed())
-    q = latest_quotes(quotes)
-    return enrich_latest(trades_with_average(t), q, prior_day_close(t))
+    t = keep(latest_trades(trades).where(_keyed()), "trades")
+    averaged = keep(trades_with_average(t), "averages")
+    return enrich_latest(averaged, keep(latest_quotes(quotes), "quotes"), prior_day_close(t))
 
 
-def enrich_corrected(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+def enrich_corrected(trades: DataFrame, quotes: DataFrame,
+                     keep: Callable[[DataFrame, str], DataFrame] = _in_plan) -> DataFrame:
     """As ``enrich_quotes`` for tables that already hold one row per event key.
 
     The published trade and quote tables are such tables; skipping the
     reduction saves a shuffle of each.
     """
     t = trades.where(_keyed())
-    return enrich_latest(trades_with_average(t), quotes, prior_day_close(t))
+    return enrich_latest(keep(trades_with_average(t), "averages"), quotes, prior_day_close(t))
 
 
 def enrich_quotes_for_date(trades: DataFrame, quotes: DataFrame, day: dt.date) -> DataFrame:
@@ -103,15 +106,16 @@ def publish_analytics(spark: SparkSession, enriched: DataFrame, out_root: str) -
     return read_partitioned(spark, path, ANALYTICAL_SCHEMA)
 
 
-def quote_trade_analytics(spark: SparkSession, root: str) -> DataFrame:
+def quote_trade_analytics(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Enrich every quote of every date and publish the analytical table.
 
     Reads ``trade_ticks`` and ``quote_ticks`` under ``root``; writes
-    ``quote-trade-analytical/trade_dt=D`` under a fresh run folder of the
-    shared workspace and returns the published rows.
+    ``quote-trade-analytical/trade_dt=D`` under ``out_root`` (by default a
+    new run folder of the shared workspace) and returns the published rows.
     """
-    enriched = enrich_quotes(read_trades(spark, root), read_quotes(spark, root))
-    return publish_analytics(spark, enriched, run_folder(spark, "quote_trade_analytics"))
+    with scratch_tables(spark, "quote_trade_analytics") as keep:
+        enriched = enrich_quotes(read_trades(spark, root), read_quotes(spark, root), keep)
+        return publish_analytics(spark, enriched, out_root or run_folder(spark, "quote_trade_analytics"))
 
 
 # Reference SQL (DuckDB) for the analytical table: corrected tables, the

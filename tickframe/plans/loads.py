@@ -17,7 +17,7 @@ from tickframe.schema import (INGESTED_SCHEMA, PUBLISHED_COLUMNS, QUOTE_SCHEMA,
                               TRADE_SCHEMA)
 from tickframe.sources.sinks import write_by_date, write_staged
 from tickframe.sources.tables import read_partitioned, read_table
-from tickframe.sources.workspace import run_folder, shared_root
+from tickframe.sources.workspace import run_folder, scratch_tables, shared_root
 
 TRADE_TABLE, QUOTE_TABLE, STAGING_TABLE = "trade", "quote", "staging"
 LEDGER_SCHEMA = StructType([StructField("file_path", StringType()), StructField("run", StringType())])
@@ -36,9 +36,9 @@ def ingest(spark: SparkSession, csv: DataFrame, json: DataFrame, staging_path: s
     return read_partitioned(spark, staging_path, INGESTED_SCHEMA)
 
 
-def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Every CSV and JSON feed line decoded into staging, bad lines routed to B."""
-    folder = run_folder(spark, "ingest_feeds")
+def ingest_feeds(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every CSV and JSON feed line decoded into staging under ``out_root``, bad lines routed to B."""
+    folder = out_root or run_folder(spark, "ingest_feeds")
     return ingest(spark, csv_lines(spark, root), json_lines(spark, root), f"{folder}/{STAGING_TABLE}")
 
 
@@ -118,17 +118,17 @@ def _staged_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "staged_events", STAGED_SCHEMA)
 
 
-def end_of_day_trade_load(spark: SparkSession, root: str) -> DataFrame:
+def end_of_day_trade_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Latest version of every staged trade, published as the daily trade table."""
-    path = f"{run_folder(spark, 'end_of_day_trade_load')}/{TRADE_TABLE}"
+    path = f"{out_root or run_folder(spark, 'end_of_day_trade_load')}/{TRADE_TABLE}"
     staged = _staged_events(spark, root).where(F.col("partition") == "T")
     write_by_date(corrected_trades(staged), path)
     return read_partitioned(spark, path, TRADE_SCHEMA)
 
 
-def end_of_day_quote_load(spark: SparkSession, root: str) -> DataFrame:
+def end_of_day_quote_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Latest version of every staged quote, published as the daily quote table."""
-    path = f"{run_folder(spark, 'end_of_day_quote_load')}/{QUOTE_TABLE}"
+    path = f"{out_root or run_folder(spark, 'end_of_day_quote_load')}/{QUOTE_TABLE}"
     staged = _staged_events(spark, root).where(F.col("partition") == "Q")
     write_by_date(corrected_quotes(staged), path)
     return read_partitioned(spark, path, QUOTE_SCHEMA)
@@ -269,17 +269,18 @@ def reporter_reload(spark: SparkSession, root: str, run_date: dt.date | None = N
     return result
 
 
-def feeds_to_analytics(spark: SparkSession, root: str) -> DataFrame:
-    """Raw feed lines to the analytical table in one job.
+def feeds_to_analytics(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Raw feed lines to the analytical table in one job, all tables under ``out_root``.
 
     Decode and quarantine into staging, publish corrected trade and quote
     tables, then enrich every quote of every date from the published tables.
     Each step reads what the previous one wrote, so lineage stays short and
     a lost executor only repeats the current step.
     """
-    folder = run_folder(spark, "feeds_to_analytics")
+    folder = out_root or run_folder(spark, "feeds_to_analytics")
     staged = ingest(spark, csv_lines(spark, root), json_lines(spark, root), f"{folder}/{STAGING_TABLE}")
     publish_end_of_day(spark, staged, folder)
     trades = read_partitioned(spark, f"{folder}/{TRADE_TABLE}", TRADE_SCHEMA)
     quotes = read_partitioned(spark, f"{folder}/{QUOTE_TABLE}", QUOTE_SCHEMA)
-    return publish_analytics(spark, enrich_corrected(trades, quotes), folder)
+    with scratch_tables(spark, "feeds_to_analytics") as keep:
+        return publish_analytics(spark, enrich_corrected(trades, quotes, keep), folder)

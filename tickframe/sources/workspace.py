@@ -9,8 +9,10 @@ gets a fresh private folder of its own.
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -37,3 +39,24 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/tickframe-runs/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives ``keep(df, name)``, which writes a table to the shared folder and reads it back.
+
+    What several branches of a plan need is then worked out once, and a lost
+    executor costs no recomputation of it.  The tables are removed at the end
+    of the block, so results that build on them must be written before.
+    """
+    folder = run_folder(spark, f"{job}-scratch")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
