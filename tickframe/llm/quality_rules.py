@@ -9,6 +9,8 @@ three to the power of the number of rules whatever its size.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -21,13 +23,33 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 UPPER, LOWER = np.zeros(256, bool), np.zeros(256, bool)
 UPPER[65:91] = True
 LOWER[97:123] = True
+MARKS = np.zeros(256, bool)
+MARKS[list(string.punctuation.encode())] = True
 STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 WINDOW = 8
-#: Largest share of good documents in which a rule may find its defect.
-MAX_FALSE_ALARMS = 0.01
+#: Words of a window in which different words are counted: the share of different words falls with a text's length.
+VARIETY_WINDOW = 100
+#: What is believed of every rule before any vote is seen: how often it finds its defect in bad and in good documents.
+FOUND = np.array([0.3, 0.003])
+#: Weight of these beliefs and of the believed class balance, as shares of the corpus.
+FOUND_WEIGHT, BALANCE_WEIGHT = np.array([0.03, 0.1]), 1.0
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower",
-            "n_distinct_words", "n_stutters")
+            "n_distinct_words", "n_stutters", "n_marks", "n_window_words", "n_window_distinct")
+
+
+def varied(words: np.ndarray) -> tuple[int, int]:
+    """Words in all windows of ``VARIETY_WINDOW`` words, and the different words of each window.
+
+    Windows follow each other; the last one ends with the text, so it may
+    overlap the one before.  A shorter text is one window.
+    """
+    width = min(VARIETY_WINDOW, len(words))
+    if not width:
+        return 0, 0
+    starts = np.append(np.arange(0, len(words) - width, width), len(words) - width)
+    windows = np.sort(words[starts[:, None] + np.arange(width)], axis=1)
+    return windows.size, len(starts) + np.count_nonzero(windows[:, 1:] != windows[:, :-1])
 
 
 def measure(text: bytes) -> tuple[int, ...]:
@@ -48,7 +70,8 @@ def measure(text: bytes) -> tuple[int, ...]:
         covered = np.count_nonzero(np.cumsum(depth))
     return (len(words), np.count_nonzero((IN_WORD & STARTS_CHARACTER)[data]), np.count_nonzero(SYMBOLS[data]),
             len(lines) - len(set(lines)), covered, len(lines), np.count_nonzero(UPPER[data]),
-            np.count_nonzero(LOWER[data]), len(np.unique(words)), np.count_nonzero(words[1:] == words[:-1]))
+            np.count_nonzero(LOWER[data]), len(np.unique(words)), np.count_nonzero(words[1:] == words[:-1]),
+            np.count_nonzero(MARKS[data]), *varied(words))
 
 
 def _measured(batches):
@@ -65,8 +88,6 @@ def _share(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-
-
 def rules() -> dict[str, Column]:
     """The voting rules over ``MEASURES``."""
     length = _share("word_chars", "n_words")
@@ -74,14 +95,18 @@ def rules() -> dict[str, Column]:
     duplicates = _share("n_dup_lines", "n_lines")
     capitals = F.col("n_upper") / F.greatest(F.col("n_upper") + F.col("n_lower"), F.lit(1))
     stutters = _share("n_stutters", "n_words")
-    variety = _share("n_distinct_words", "n_words")
+    variety = _share("n_window_distinct", "n_window_words")
+    marks = _share("n_marks", "word_chars")
+    # Capitals are counted among A-Z and a-z: a few acronyms say nothing about a text in another script.
+    latin = F.col("n_upper") + F.col("n_lower") >= 0.5 * F.col("word_chars")
     return {
         "word_length": _vote(length.between(3, 10), (length < 2) | (length > 20)),
         "symbols": _vote(symbols < 0.02, symbols > 0.1),
         "duplicate_lines": _vote((duplicates == 0) & (F.col("n_lines") > 2), duplicates > 0.5),
-        "capitals": _vote(capitals < 0.15, capitals > 0.4),
+        "capitals": _vote(latin & (capitals < 0.15), latin & (capitals > 0.4)),
         "stutters": _vote(stutters < 0.05, stutters > 0.2),
-        "variety": _vote((variety > 0.3) & (F.col("n_words") >= 50), variety < 0.1),
+        "variety": _vote((variety > 0.4) & (F.col("n_words") >= 50), variety < 0.2),
+        "marks": _vote(marks < 0.1, marks > 0.2),
     }
 
 
@@ -89,32 +114,32 @@ def fit_label_model(patterns: list[str], counts: list[int], good_share: float =
                     rounds: int = 100) -> dict[str, float]:
     """Posterior probability of being good for every vote pattern.
 
-    Dawid and Skene's model with two classes, of which ``good_share`` is the
-    assumed balance: given its class a document's votes are independent.
-    Pseudo-counts keep each rule better than chance on small corpora.  No
-    pattern at all gives an empty result.
+    Dawid and Skene's model with two classes: given its class a document's
+    votes are independent.  How often each rule finds its defect in either
+    class, and the balance of the classes, are estimated from the votes.
+    Beliefs (``FOUND``, and ``good_share`` for the balance) enter as
+    pseudo-counts: they settle what a rule that agrees with no other means,
+    while a rule that often contradicts the others loses its say.  No pattern
+    at all gives an empty result.
     """
     if not patterns:
         return {}
     weight = np.asarray(counts, float)
     # An abstaining rule says nothing, so only the two kinds of votes are modelled: [pattern, rule, vote].
     votes = np.array([[(v == "0", v == "1") for v in p] for p in patterns], float)
-    # Every rule looks for a defect: finding it says much, not finding it says little.  "No defect"
-    # from several rules is largely one observation, so those votes share the weight of one.
-    votes[:, :, 1] /= np.maximum(votes[:, :, 1].sum(axis=1, keepdims=True), 1)
-    table = np.repeat(np.array([[[0.3, 0.7]], [[0.002, 0.998]]]), votes.shape[1], axis=1)
+    table = np.repeat(np.stack([FOUND, 1 - FOUND], axis=1)[:, None], votes.shape[1], axis=1)
     prior = np.array([1 - good_share, good_share])
-    extra = table * max(1.0, 0.01 * weight.sum())
+    believed = table * FOUND_WEIGHT[:, None, None] * weight.sum()
+    believed_balance = prior * BALANCE_WEIGHT * weight.sum()
     for _ in range(rounds):
         log = np.log(prior) + np.einsum("prv,crv->pc", votes, np.log(table))
         posterior = np.exp(log - log.max(axis=1, keepdims=True))
         posterior /= posterior.sum(axis=1, keepdims=True)
         mass = posterior * weight[:, None]
-        table = np.einsum("pc,prv->crv", mass, votes) + extra
-        # A rule that finds its defect in over 1% of good documents would be no defect rule.
-        found = table[:, :, 0] / table.sum(axis=2)
-        found = np.stack([np.maximum(found[0], 0.1), np.minimum(found[1], MAX_FALSE_ALARMS)])
-        table = np.stack([found, 1 - found], axis=2)
+        table = np.einsum("pc,prv->crv", mass, votes) + believed
+        table /= table.sum(axis=2, keepdims=True)
+        prior = mass.sum(axis=0) + believed_balance
+        prior /= prior.sum()
     return dict(zip(patterns, posterior[:, 1].tolist(), strict=True))
 
 
