@@ -31,7 +31,19 @@ def labelled_findings(spark: SparkSession, each: int = 150) -> DataFrame:
     said = [F.lit(x) for x in ("my", "export", "config", "const", "set")]
     lead = F.get(F.array(*said), F.pmod(F.hash("id"), F.lit(len(said))))
     uuid = F.regexp_replace(_hex(32), r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    url = F.concat(F.lit("postgres://"), _prose(1), F.lit(":"))
+    name = F.get(F.array(*map(F.lit, ("password", "db_password", "token", "secret", "pwd"))), F.pmod(F.hash(F.lit(9), "id"), F.lit(5)))
+    lower = F.translate(_hex(9), "0123456789", "ghkmnpqrtw")
+    signs = F.concat(_letters(4), F.lit("$"), F.substring(_hex(9), 5, 3), F.lit("!"))
     templates = [
+        # Values of any length and with any characters, given to a name or in a URL.
+        (1, _letters(7), lead, name), (1, lower, lead, name), (1, signs, _prose(1), name), (1, F.concat(signs, F.lit("#%"), lower), lead, name),
+        (1, F.concat(F.initcap(_prose(3)), _number(3), F.lit("!")), lead, name), (1, F.concat(_prose(3), _number(1)), lead, name),
+        (1, _number(6), lead, F.lit("password")), (1, F.concat(_letters(3), F.lit("8Q~"), _letters(34)), lead, F.lit("client_secret")),
+        (1, _letters(12), _prose(2), url), (1, lower, _prose(2), url), (1, signs, _prose(2), url), (1, F.concat(_prose(3), _number(1)), _prose(2), url),
+        (0, _prose(3), lead, name), (0, F.concat_ws(" ", *[_prose(i) for i in range(3, 9)]), lead, name),
+        (0, F.concat(F.lit("${"), F.upper(_prose(3)), F.lit("_TOKEN")), lead, name), (0, F.concat(F.lit("<your-"), _prose(3)), lead, name),
+        (0, F.lit("********"), lead, name), (0, F.concat(F.lit("get_"), _prose(3), F.lit("(user")), lead, name), (0, F.lit("None"), lead, name),
         (1, _hex(18), lead, F.lit("password")), (1, _letters(14), _prose(1), F.lit("password")),
         (1, _hex(40), lead, F.lit("token")), (1, _letters(36), _prose(1), F.lit("token")),
         (1, _hex(32), lead, F.lit("api_key")), (1, _letters(40), lead, F.lit("secret")),
