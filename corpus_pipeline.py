@@ -10,25 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickframe.llm import bpe, mixing, near_dedup, secrets_scan, toxicity
-from tickframe.llm.storage import read_documents, saved
+from tickframe.llm.storage import ROW_ID, numbered, read_documents, saved
 from tickframe.sources.tables import read_table
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of numbered documents, with the row number as id."""
+    return docs.select(F.col(ROW_ID).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``, usually the smaller part of all ids."""
-    ids = saved(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    """The rows of numbered ``docs`` whose number is not a ``doc_id`` in ``rejected``, usually the smaller part of all rows."""
+    rows = saved(rejected.select(F.col("doc_id").alias("rejected_row")), "rejected")
+    return docs.join(rows, F.col(ROW_ID) == F.col("rejected_row"), "left_anti").drop(ROW_ID)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    scores = toxicity.toxicity_scores(docs, toxicity.train(docs, read_table(spark, root, "labels")))
+    docs = numbered(docs)
+    scores = toxicity.toxicity_scores(_by_row(docs), toxicity.train(docs, read_table(spark, root, "labels")))
     return _without(docs, scores.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return _without(docs, near_dedup.duplicate_groups(docs).where("not kept"))
+    """One row of each group of near duplicates, the one with the smallest ``doc_id`` (a missing one comes last)."""
+    docs = numbered(docs)
+    groups = saved(near_dedup.duplicate_groups(_by_row(docs)).where("n_shingles > 0").select("doc_id", "component_id"), "near-groups")
+    ids = docs.select(F.col(ROW_ID).alias("row"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull().alias("missing"), "id", "row")
+    first = (groups.join(ids, F.col("doc_id") == F.col("row")).groupBy("component_id")
+             .agg(F.min(order).alias("first")).select(F.col("first.row").alias("doc_id")))
+    return _without(docs, groups.join(first, "doc_id", "left_anti"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

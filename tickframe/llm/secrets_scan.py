@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tickframe.llm.secret_findings import labelled_findings
-from tickframe.llm.storage import saved
+from tickframe.llm.storage import ROW_ID, numbered, saved
 
 #: A candidate wherever it stands: 12 or more characters of keys, hashes and paths, one of them a digit.
 CANDIDATE = r"^(?=[^0-9]*[0-9])[A-Za-z0-9+/_.\-]{12,}$"
@@ -148,14 +148,14 @@ def _masked(text: Column, secret: Column, mask: str) -> Column:
 
 def redacted(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; other rows and columns stay as they are."""
-    secrets = (_judged(docs, None, 0.5).where("is_secret").groupBy(F.col("doc_id").alias("secret_doc"))
+    names, docs = docs.columns, numbered(docs)
+    secrets = (_judged(docs.select(F.col(ROW_ID).alias("doc_id"), "text"), None, 0.5).where("is_secret").groupBy(F.col("doc_id").alias("secret_doc"))
                .agg(F.array_sort(F.collect_set(F.struct("finding", F.when(F.length("finding") < DISTINCTIVE, F.col("head")).otherwise("").alias("head")))).alias("found_secrets")))
     # Longest first, so that a secret inside a longer one does not split it.
     ordered = F.array_sort("found_secrets", lambda a, b: F.length(b["finding"]) - F.length(a["finding"]))
     text = F.aggregate(ordered, F.col("kept.text"), lambda text, secret: _masked(text, secret, mask))
-    names = docs.columns
-    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("kept"))
-            .join(saved(secrets, "secrets"), F.col("kept.doc_id") == F.col("secret_doc"), "left"))
+    rows = (docs.select(ROW_ID, F.struct(*[F.col(f"`{c}`") for c in names]).alias("kept"))
+            .join(saved(secrets, "secrets"), F.col(ROW_ID) == F.col("secret_doc"), "left"))
     text = F.when(F.col("secret_doc").isNull(), F.col("kept.text")).otherwise(text)
     changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in names else {})
     return rows.select(*[changed.get(c, F.col(f"kept.`{c}`")).alias(c) for c in names])

@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickframe.sources.tables import read_table
 from tickframe.sources.workspace import run_folder
 
 #: Largest Arrow batch handed to a Python worker, so that long texts cannot fill its memory.
 BATCH_BYTES, BATCH_ROWS = 4 << 20, 500
+ROW_ID = "_row_id"
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +33,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW_ID`` for every row, stored so that it stays the same however often it is read.
+
+    A ``doc_id`` can be missing or repeated, so decisions about single rows are joined by this number.
+    """
+    return saved(docs.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered")
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the session did.
 
