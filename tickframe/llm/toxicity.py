@@ -48,8 +48,8 @@ def terms(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def shouts(text: str) -> tuple[bool, bool]:
     """Pattern votes: mostly capitals; many exclamation marks."""
-    letters = sum(map(str.isalpha, text[:2000]))
-    return sum(map(str.isupper, text[:2000])) > 0.4 * letters > 0, text.count("!") > 0.05 * len(text)
+    letters = sum(map(str.isalpha, text))
+    return sum(map(str.isupper, text)) > 0.4 * letters > 0, text.count("!") > 0.05 * len(text)
 
 
 @dataclass
