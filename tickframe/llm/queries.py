@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickframe.llm import bpe, mixing, near_dedup, neighbours, quality_grade, quality_rules, repeats, secrets_scan, token_counts, toxicity
+from tickframe.llm import (bpe, line_dedup, manifest, mixing, near_dedup, neighbours, quality_grade, quality_rules, repeats,
+                           secrets_scan, token_counts, toxicity, whitening)
 from tickframe.llm.storage import read_documents
 from tickframe.sources.tables import read_table
 
@@ -67,3 +70,28 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes and more that occur elsewhere too."""
     left = repeats.without_repeats(read_documents(spark, root))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document, its source and the whole dataset, and whether the document proves to belong to it.
+
+    To show that changes are found, every fifth document is checked with its
+    text in lower case.
+    """
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    proofs = manifest.document_proofs(read_documents(spark, root), F.when(changed, lower).otherwise(F.col("text")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text(F.col("way_up")), 256).alias("proof_sha256"),
+                         manifest.folded(F.col("claimed_leaf"), F.col("way_up")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whiten_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every vector."""
+    return whitening.whitened(read_table(spark, root, "embeddings"))
+
+
+def remove_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that at least five documents share."""
+    left = line_dedup.without_common_lines(read_documents(spark, root))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
