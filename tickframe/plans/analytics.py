@@ -1,7 +1,7 @@
 """The quote analytics job: last trade, trailing average and prior-close moves per quote."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -84,25 +84,36 @@ def enrich_corrected(trades: DataFrame, quotes: DataFrame,
     return enrich_latest(keep(trades_with_average(t), "averages"), quotes, prior_day_close(t))
 
 
-def enrich_quotes_for_date(trades: DataFrame, quotes: DataFrame, day: dt.date) -> DataFrame:
-    """The analytical rows of date ``day`` from the trades of ``day`` and ``day - 1``.
+def enrich_quotes_for_dates(trades: DataFrame, quotes: DataFrame, days: Sequence[dt.date],
+                            keep: Callable[[DataFrame, str], DataFrame] = _in_plan) -> DataFrame:
+    """The analytical rows of ``days`` from the trades of these dates and the calendar days before them.
 
-    The date filters reach the Parquet scans, so only two days of trades
-    and one of quotes are read.  When ``day - 1`` has no trades the close and
-    moves are NULL and the columns keep their types.
+    The date filters reach the Parquet scans, so no other dates are read.
+    Where the day before has no trades the close and moves are NULL and the
+    columns keep their types.  ``keep`` works as in ``enrich_quotes``.
     """
-    prev = day - dt.timedelta(days=1)
-    t = latest_trades(trades.where(F.col("trade_dt").isin(F.lit(day), F.lit(prev))))
-    q = latest_quotes(quotes.where(F.col("trade_dt") == F.lit(day)))
-    t_day = t.where(F.col("trade_dt") == F.lit(day))
-    closes = prior_day_close(t.where(F.col("trade_dt") == F.lit(prev)))
-    return enrich_latest(trades_with_average(t_day), q, closes)
+    def dated(days: Iterable[dt.date]) -> Column:
+        return F.col("trade_dt").isin([F.lit(d) for d in sorted(set(days))])
 
+    before = [d - dt.timedelta(days=1) for d in days]
+    t = keep(latest_trades(trades.where(dated([*days, *before]))).where(_keyed()), "trades")
+    averaged = keep(trades_with_average(t.where(dated(days))), "averages")
+    return enrich_latest(averaged, keep(latest_quotes(quotes.where(dated(days))), "quotes"), prior_day_close(t.where(dated(before))))
 
-def publish_analytics(spark: SparkSession, enriched: DataFrame, out_root: str) -> DataFrame:
-    """Write the analytical table by ``trade_dt`` (replacing only the dates present) and read it back."""
+
+def enrich_quotes_for_date(trades: DataFrame, quotes: DataFrame, day: dt.date,
+                           keep: Callable[[DataFrame, str], DataFrame] = _in_plan) -> DataFrame:
+    """The analytical rows of date ``day`` from the trades of ``day`` and ``day - 1``."""
+    return enrich_quotes_for_dates(trades, quotes, [day], keep)
+
+
+def publish_analytics(spark: SparkSession, enriched: DataFrame, out_root: str, dates: Iterable[dt.date | None] = ()) -> DataFrame:
+    """Write the analytical table by ``trade_dt`` and read it back.
+
+    Replaces the dates present and those in ``dates``, which are left empty if they have no quotes.
+    """
     path = f"{out_root.rstrip('/')}/{ANALYTICAL_TABLE}"
-    write_by_date(enriched, path)
+    write_by_date(enriched, path, dates=dates)
     return read_partitioned(spark, path, ANALYTICAL_SCHEMA)
 
 
@@ -194,7 +205,7 @@ def quote_trade_analytics_for_date(spark: SparkSession, root: str, day: dt.date
     status = tracker.status_of(writes, [ing, ana])
     if status[ing] != tracker.SUCCESS or status[ana] == tracker.RUNNING:
         return spark.createDataFrame([], ANALYTICAL_SCHEMA)
-    with tracker.tracked(spark, log, tracker.ANALYTICS_JOB, run_date):
-        enriched = enrich_quotes_for_date(read_trades(spark, root), read_quotes(spark, root), day)
-        published = publish_analytics(spark, enriched, out_root)
+    with tracker.tracked(spark, log, tracker.ANALYTICS_JOB, run_date), scratch_tables(spark, "analytics-for-date") as keep:
+        enriched = enrich_quotes_for_date(read_trades(spark, root), read_quotes(spark, root), day, keep)
+        published = publish_analytics(spark, enriched, out_root, [day])
     return published.where(F.col("trade_dt") == F.lit(day))

@@ -11,6 +11,7 @@ from tickframe.plans.tracking import today
 from tickframe.schema import ANALYTICAL_SCHEMA, QUOTE_SCHEMA, TRADE_SCHEMA
 from tickframe.sources.feeds import read_feed_files
 from tickframe.sources.tables import read_partitioned
+from tickframe.sources.workspace import scratch_tables
 
 
 def run_day(spark: SparkSession, feed_root: str, out_root: str, day: dt.date | None = None,
@@ -34,8 +35,8 @@ def run_day(spark: SparkSession, feed_root: str, out_root: str, day: dt.date | N
     with tracker.tracked(spark, log, tracker.INGESTION_JOB, run_date):
         csv, json = (read_feed_files(spark, feed_root, kind, numbered=False) for kind in ("csv", "json"))
         publish_end_of_day(spark, ingest(spark, csv, json, f"{out_root}/{STAGING_TABLE}"), out_root)
-    with tracker.tracked(spark, log, tracker.ANALYTICS_JOB, run_date):
+    with tracker.tracked(spark, log, tracker.ANALYTICS_JOB, run_date), scratch_tables(spark, "run-day") as keep:
         trades = read_partitioned(spark, f"{out_root}/{TRADE_TABLE}", TRADE_SCHEMA)
         quotes = read_partitioned(spark, f"{out_root}/{QUOTE_TABLE}", QUOTE_SCHEMA)
-        published = publish_analytics(spark, enrich_quotes_for_date(trades, quotes, day), out_root)
+        published = publish_analytics(spark, enrich_quotes_for_date(trades, quotes, day, keep), out_root, [day])
     return published.where(F.col("trade_dt") == F.lit(day))

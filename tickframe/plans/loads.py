@@ -1,6 +1,7 @@
 """Ingestion and end-of-day jobs: feed lines to staging, staging to daily tables."""
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -105,11 +106,14 @@ def published(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return t.unionByName(q, allowMissingColumns=True).select(*PUBLISHED_COLUMNS)
 
 
-def publish_end_of_day(spark: SparkSession, staged: DataFrame, out_root: str) -> DataFrame:
-    """Publish corrected trade and quote tables by date; returns them read back."""
+def publish_end_of_day(spark: SparkSession, staged: DataFrame, out_root: str, dates: Iterable[dt.date | None] = ()) -> DataFrame:
+    """Publish corrected trade and quote tables by date; returns them read back.
+
+    ``dates`` are replaced in both tables, also where they have no rows.
+    """
     trade_path, quote_path = f"{out_root}/{TRADE_TABLE}", f"{out_root}/{QUOTE_TABLE}"
-    write_by_date(corrected_trades(staged), trade_path)
-    write_by_date(corrected_quotes(staged), quote_path)
+    write_by_date(corrected_trades(staged), trade_path, dates=dates)
+    write_by_date(corrected_quotes(staged), quote_path, dates=dates)
     return published(read_partitioned(spark, trade_path, TRADE_SCHEMA),
                      read_partitioned(spark, quote_path, QUOTE_SCHEMA))
 
@@ -142,19 +146,9 @@ def resume_end_of_day(spark: SparkSession, staged: DataFrame, out_root: str) ->
     a stopped run vanish; dates absent from staging stay as they are.  Running
     it again changes nothing.
     """
-    publish_end_of_day(spark, staged, out_root)
-    # One row per business date and record type.
-    kinds = staged.where(F.col("partition").isin("T", "Q")).select("trade_dt", "partition").distinct().collect()
-    tables = [("T", TRADE_TABLE, TRADE_SCHEMA), ("Q", QUOTE_TABLE, QUOTE_SCHEMA)]
-    for kind, table, schema in tables:
-        path = f"{out_root}/{table}"
-        for day in {r["trade_dt"] for r in kinds} - {r["trade_dt"] for r in kinds if r["partition"] == kind}:
-            left = read_partitioned(spark, path, schema).where(F.col("trade_dt").eqNullSafe(F.lit(day)))
-            if left.limit(1).count():
-                folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-                nothing = spark.createDataFrame([], schema).drop("trade_dt")
-                nothing.write.mode("overwrite").parquet(f"{path}/trade_dt={folder}")
-    return published(*(read_partitioned(spark, f"{out_root}/{table}", schema) for _, table, schema in tables))
+    # One row per business date.
+    dates = staged.where(F.col("partition").isin("T", "Q")).select("trade_dt").distinct().collect()
+    return publish_end_of_day(spark, staged, out_root, [r["trade_dt"] for r in dates])
 
 
 def resume_end_of_day_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -168,36 +162,51 @@ TRADE_ORDER = ["arrival_tm", "trade_pr"]
 QUOTE_ORDER = ["arrival_tm", "bid_pr", "bid_size", "ask_pr", "ask_size"]
 
 
-def publish_merge(spark: SparkSession, table_path: str, source: DataFrame, schema, order) -> DataFrame:
-    """Upsert ``source`` versions into the date-partitioned table at ``table_path``.
+def on_dates(days: Iterable[dt.date | None]) -> Column:
+    """Rows of the given business dates; None among them selects rows without a date."""
+    days = list(days)
+    known = F.col("trade_dt").isin([F.lit(d) for d in days if d is not None])
+    return F.coalesce(known, F.lit(False)) | (F.col("trade_dt").isNull() & F.lit(None in days))
 
-    Only the source's dates are read and merged, and of those only the ones
-    that receive a new or changed row are rewritten (a missing date counts as
-    a date).  The merged rows are checkpointed first, so the table can be
-    replaced while it is also the input.  Returns the table with one row per
-    event key; repeats in untouched dates stay in their files.
+
+def merged_batch(spark: SparkSession, table_path: str, source: DataFrame, schema: StructType,
+                 order: list[str]) -> tuple[DataFrame, list[dt.date | None]]:
+    """The dates that ``source`` versions change in the table at ``table_path``, and the merged rows of the source's dates.
+
+    Only the source's dates are read.  The merged rows are checkpointed, so
+    the merge is worked out once for both.
     """
     shared_root(spark)  # merged rows are checkpointed into the shared folder
     source = source.select(*schema.fieldNames())
     # At most one row per business date.
     days = [r["trade_dt"] for r in source.select("trade_dt").distinct().collect()]
+    merged = merge_versions(read_partitioned(spark, table_path, schema).where(on_dates(days)), source, order).checkpoint()
+    return merged, [r["trade_dt"] for r in changed_dates(merged).collect()]
 
-    def dated(days: list) -> Column:
-        known = F.col("trade_dt").isin([F.lit(d) for d in days if d is not None])
-        return F.coalesce(known, F.lit(False)) | (F.col("trade_dt").isNull() & F.lit(None in days))
 
-    target = read_partitioned(spark, table_path, schema)
-    merged = merge_versions(target.where(dated(days)), source, order).checkpoint()
-    changed = [r["trade_dt"] for r in changed_dates(merged).collect()]
-    write_by_date(merged.where(dated(changed)).select(*schema.fieldNames()), table_path)
+def publish_merge(spark: SparkSession, table_path: str, source: DataFrame, schema, order) -> DataFrame:
+    """Upsert ``source`` versions into the date-partitioned table at ``table_path``.
+
+    Only the source's dates are read and merged, and of those only the ones
+    that receive a new or changed row are rewritten (a missing date counts as
+    a date).  Returns the table with one row per event key; repeats in
+    untouched dates stay in their files.
+    """
+    merged, changed = merged_batch(spark, table_path, source, schema, order)
+    write_by_date(merged.where(on_dates(changed)).select(*schema.fieldNames()), table_path)
     table = read_partitioned(spark, table_path, schema)
     return merge_versions(table, table.where(F.lit(False)), order).select(*schema.fieldNames())
 
 
-def _merge_staged(spark: SparkSession, root: str, table_path: str, kind: str, name: str, schema, versions, order) -> DataFrame:
-    staged = _staged_events(spark, root).where(F.col("partition") == kind)
+def start_published(spark: SparkSession, root: str, table_path: str, name: str, schema: StructType) -> None:
+    """Fill the published table at ``table_path`` with the ticks ``name``, unless it has rows already."""
     if not read_partitioned(spark, table_path, schema).limit(1).count():
         write_by_date(read_table(spark, root, name, schema), table_path)
+
+
+def _merge_staged(spark: SparkSession, root: str, table_path: str, kind: str, name: str, schema, versions, order) -> DataFrame:
+    staged = _staged_events(spark, root).where(F.col("partition") == kind)
+    start_published(spark, root, table_path, name, schema)
     return publish_merge(spark, table_path, versions(staged), schema, order)
 
 

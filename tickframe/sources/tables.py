@@ -5,12 +5,11 @@ name.  ``<root>/<name>.parquet`` may be a single Parquet file or a folder of
 part files; a date-partitioned table is a folder with ``trade_dt=`` children.
 """
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickframe.schema import QUOTE_SCHEMA, TRADE_SCHEMA
+from tickframe.sources.versions import current, file_system, read_current
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,29 +33,17 @@ def read_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table written with ``partitionBy("trade_dt")`` from its root.
+    """Read a partitioned table from its root, as it is at this moment.
 
-    Always reading the root keeps ``trade_dt`` as a column, and the explicit
+    Always reading the root keeps the partition columns, and the explicit
     schema lets an empty or absent table load as an empty DataFrame.  Filters
     on ``trade_dt`` then prune folders (``PartitionFilters`` in the plan).
+    Of tables written in versions, only the current ones are read.
     """
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = current(spark, path.rstrip("/"))[1]
+    if state is not None:
+        return read_current(spark, path.rstrip("/"), schema, state)
+    jvm_path, fs = file_system(spark, path)
     if not fs.exists(jvm_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def on_days(df: DataFrame, *days: dt.date) -> DataFrame:
-    """Rows of the given business dates (pushed to the scan as a partition or row-group filter)."""
-    return df.where(F.col("trade_dt").isin([F.lit(d) for d in days]))
-
-
-def read_day(spark: SparkSession, path: str, schema: StructType, day: dt.date) -> DataFrame:
-    """One business date of a date-partitioned table (only that folder is read)."""
-    return on_days(read_partitioned(spark, path, schema), day)
-
-
-def read_prior_trades(spark: SparkSession, trade_path: str, day: dt.date) -> DataFrame:
-    """Trades of the calendar day before ``day``; empty when that day has none."""
-    return read_day(spark, trade_path, TRADE_SCHEMA, day - dt.timedelta(days=1))
