@@ -5,11 +5,14 @@ import os
 import re
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import DataFrameWriter, functions as F
 
 from tests.conftest import scale_dir
 from tests.oracle import rows_of_spark
-from tickframe.plans import analytics
+from tickframe.operators import tracker
+from tickframe.plans import analytics, execution, reports, series
+from tickframe.plans.tracking import status_writes
 from tickframe.sources.feeds import read_feed_files
 from tickframe.sources.sinks import write_by_date
 from tickframe.sources.tables import read_partitioned
@@ -58,6 +61,14 @@ def test_large_file_split_keeps_line_numbers(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def analytics_of_one_day(spark, root):
+    """The scheduled analytics run of a day whose ingestion is recorded as successful."""
+    done = tracker.current_status(status_writes(spark, root)).where("job_name = 'data_ingestion' and status = 'success'").select("run_date")
+    busy = tracker.current_status(status_writes(spark, root)).where("job_name = 'analytical_etl' and status = 'running'").select("run_date")
+    run_date = done.subtract(busy).orderBy("run_date").first()[0]
+    return analytics.quote_trade_analytics_for_date(spark, root, dt.date(2026, 2, 10), run_date)
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -88,6 +99,21 @@ def test_flagship_reads_and_reduces_each_table_once(spark):
     assert not any(os.path.exists(f.removeprefix("file://")) for f in files)
 
 
+@pytest.mark.parametrize("query", [
+    series.asof_join_quotes_trades, series.forward_fill_trade_state, reports.prevailing_quote_for_trades,
+    reports.analytics_coverage_report, execution.execution_cost_report, analytics_of_one_day], ids=lambda q: q.__name__)
+def test_asof_queries_read_each_table_once(spark, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(self, *args, **kwargs):
+        plans.append(_plan(self._df))
+        return write(self, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    text = "\n".join([_plan(query(spark, scale_dir("sf0.001"))), *plans])
+    for table in ("trade_ticks", "quote_ticks"):
+        assert len(re.findall(rf"FileScan parquet .*{table}", text)) == 1
+
+
 def test_day_scans_prune_partitions(spark, tmp_path):
     root = scale_dir("sf0.001")
     t_path, q_path = str(tmp_path / "trade"), str(tmp_path / "quote")

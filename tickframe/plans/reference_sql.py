@@ -389,3 +389,29 @@ UNION ALL
 SELECT 'Q', trade_dt, symbol, exchange, event_tm, event_seq_nb, last_trade_pr, last_mov_avg_pr
 FROM m WHERE k = 1
 """
+
+RESTATED_DAILY_BARS_SQL = """
+WITH s AS (SELECT *, arrival_tm IS NULL OR arrival_tm < trade_dt + INTERVAL 1 DAY AS in_time
+           FROM staged_events WHERE partition = 'T' AND trade_dt IS NOT NULL),
+a AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+                                                 ORDER BY arrival_tm DESC NULLS LAST, trade_pr DESC NULLS LAST) = 1),
+b AS (SELECT * FROM s WHERE in_time QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm, event_seq_nb
+                                                               ORDER BY arrival_tm DESC NULLS LAST, trade_pr DESC NULLS LAST) = 1),
+bars AS (
+  SELECT view, trade_dt, symbol, exchange, count(*) AS trades, max(trade_pr) AS high, min(trade_pr) AS low
+  FROM (SELECT 'final' AS view, * FROM a UNION ALL SELECT 'first', * FROM b) GROUP BY ALL),
+closes AS (
+  SELECT view, trade_dt, symbol, exchange, trade_pr AS close
+  FROM (SELECT 'final' AS view, * FROM a UNION ALL SELECT 'first', * FROM b) WHERE event_tm IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY view, trade_dt, symbol, exchange
+                             ORDER BY event_tm DESC, event_seq_nb DESC NULLS LAST, trade_pr DESC NULLS LAST) = 1),
+j AS (
+  SELECT b.*, c.close FROM bars b LEFT JOIN closes c
+    ON b.view = c.view AND b.trade_dt = c.trade_dt AND b.symbol IS NOT DISTINCT FROM c.symbol AND b.exchange IS NOT DISTINCT FROM c.exchange)
+SELECT f.trade_dt, f.symbol, f.exchange, coalesce(o.trades, 0) AS first_trades, f.trades AS final_trades, o.high AS first_high_pr,
+       f.high AS final_high_pr, o.low AS first_low_pr, f.low AS final_low_pr, o.close AS first_close_pr, f.close AS final_close_pr,
+       coalesce(o.trades, 0) <> f.trades OR o.high IS DISTINCT FROM f.high OR o.low IS DISTINCT FROM f.low
+       OR o.close IS DISTINCT FROM f.close AS restated
+FROM (SELECT * FROM j WHERE view = 'final') f LEFT JOIN (SELECT * FROM j WHERE view = 'first') o
+  ON f.trade_dt = o.trade_dt AND f.symbol IS NOT DISTINCT FROM o.symbol AND f.exchange IS NOT DISTINCT FROM o.exchange
+"""

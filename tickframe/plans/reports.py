@@ -11,6 +11,7 @@ from tickframe.operators.timeseries import asof_backward, ewma, latest_per_membe
 from tickframe.plans.analytics import enrich_quotes, trades_with_average
 from tickframe.schema import EVENT_KEY, SERIES_KEY, STAGED_SCHEMA
 from tickframe.sources.tables import read_quotes, read_table, read_trades
+from tickframe.sources.workspace import published_result, scratch_tables
 
 
 def _trades(spark: SparkSession, root: str) -> DataFrame:
@@ -75,6 +76,11 @@ def approx_heavy_hitter_symbols(spark: SparkSession, root: str, share: float = 0
     return counts.where(F.col("approx_rows") > F.lit(share) * total)
 
 
+def restated_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Each date's trade bars as known when the date ended, beside the bars after all corrections."""
+    return quality.restated_bars(_staged(spark, root))
+
+
 # -------------------------------------------------------------- tick reports
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -220,13 +226,14 @@ def cross_venue_trade_dispersion(spark: SparkSession, root: str) -> DataFrame:
 
 def analytics_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Per date: enriched quotes lacking a last trade or a prior close."""
-    a = enrich_quotes(read_trades(spark, root), read_quotes(spark, root))
-    return a.groupBy("trade_dt").agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.count(F.when(F.col("last_trade_pr").isNull(), 1)).alias("no_trade"),
-        F.count(F.when(F.col("close_pr").isNull(), 1)).alias("no_close"),
-        F.countDistinct("symbol").alias("symbols"),
-        F.avg(F.abs(F.col("bid_pr_mv"))).cast("double").alias("avg_abs_bid_move"))
+    with scratch_tables(spark, "analytics_coverage_report") as keep:
+        a = enrich_quotes(read_trades(spark, root), read_quotes(spark, root), keep)
+        return published_result(a.groupBy("trade_dt").agg(
+            F.count(F.lit(1)).alias("quotes"),
+            F.count(F.when(F.col("last_trade_pr").isNull(), 1)).alias("no_trade"),
+            F.count(F.when(F.col("close_pr").isNull(), 1)).alias("no_close"),
+            F.countDistinct("symbol").alias("symbols"),
+            F.avg(F.abs(F.col("bid_pr_mv"))).cast("double").alias("avg_abs_bid_move")), "analytics_coverage_report")
 
 
 def symbol_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -263,13 +270,15 @@ def sampled_quotes(spark: SparkSession, root: str, fraction: float = 0.01, seed:
 
 def prevailing_quote_for_trades(spark: SparkSession, root: str) -> DataFrame:
     """Each trade with the last quote strictly before it on the same date, symbol and venue."""
-    m = asof_backward(_trades(spark, root), _quotes(spark, root), by=SERIES_KEY,
-                      order=["event_tm", "event_seq_nb"], values=["bid_pr", "ask_pr"],
-                      out="_quote", right_first_on_tie=False)
-    return m.select(*EVENT_KEY, "trade_pr", F.col("_quote.bid_pr").alias("bid_pr"),
-                    F.col("_quote.ask_pr").alias("ask_pr"),
-                    F.col("_quote.event_tm").alias("quote_event_tm"),
-                    F.col("_quote.event_seq_nb").alias("quote_event_seq_nb"))
+    with scratch_tables(spark, "prevailing_quote_for_trades") as keep:
+        t = keep(_trades(spark, root).select(*EVENT_KEY, "trade_pr"), "trades")
+        q = keep(_quotes(spark, root).select(*EVENT_KEY, "bid_pr", "ask_pr"), "quotes")
+        m = asof_backward(t, q, by=SERIES_KEY, order=["event_tm", "event_seq_nb"], values=["bid_pr", "ask_pr"],
+                          out="_quote", right_first_on_tie=False)
+        return published_result(m.select(
+            *EVENT_KEY, "trade_pr", F.col("_quote.bid_pr").alias("bid_pr"), F.col("_quote.ask_pr").alias("ask_pr"),
+            F.col("_quote.event_tm").alias("quote_event_tm"),
+            F.col("_quote.event_seq_nb").alias("quote_event_seq_nb")), "prevailing_quote_for_trades")
 
 
 def consolidated_best_quote(spark: SparkSession, root: str) -> DataFrame:

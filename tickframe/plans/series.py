@@ -6,8 +6,9 @@ from tickframe.operators.dedup import latest_quotes, latest_trades
 from tickframe.operators.market import prior_day_close as closes_of_previous_day
 from tickframe.operators.timeseries import asof_backward
 from tickframe.plans.analytics import trades_with_average
-from tickframe.schema import SERIES_KEY
+from tickframe.schema import EVENT_KEY, SERIES_KEY
 from tickframe.sources.tables import read_quotes, read_trades
+from tickframe.sources.workspace import published_result, scratch_tables
 
 # Reference SQL (DuckDB) for the trailing average: a self-join over the frame
 # and the exact half-up mean in units of 1e-8.
@@ -94,28 +95,29 @@ def prior_day_close(spark: SparkSession, root: str) -> DataFrame:
 
 def asof_join_quotes_trades(spark: SparkSession, root: str) -> DataFrame:
     """Each corrected quote with the latest trade at or before it on its date, symbol and venue."""
-    t = latest_trades(read_trades(spark, root))
-    q = latest_quotes(read_quotes(spark, root))
-    m = asof_backward(q, t, by=SERIES_KEY, order=["event_tm", "event_seq_nb"], values=["trade_pr"],
-                      out="_trade", right_first_on_tie=True)
-    return m.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb",
-                    F.col("_trade.event_tm").alias("trade_event_tm"),
-                    F.col("_trade.event_seq_nb").alias("trade_event_seq_nb"),
-                    F.col("_trade.trade_pr").alias("last_trade_pr"))
+    with scratch_tables(spark, "asof_join_quotes_trades") as keep:
+        t = keep(latest_trades(read_trades(spark, root)).select(*EVENT_KEY, "trade_pr"), "trades")
+        q = keep(latest_quotes(read_quotes(spark, root)).select(*EVENT_KEY), "quotes")
+        m = asof_backward(q, t, by=SERIES_KEY, order=["event_tm", "event_seq_nb"], values=["trade_pr"],
+                          out="_trade", right_first_on_tie=True)
+        return published_result(m.select(
+            *EVENT_KEY, F.col("_trade.event_tm").alias("trade_event_tm"),
+            F.col("_trade.event_seq_nb").alias("trade_event_seq_nb"),
+            F.col("_trade.trade_pr").alias("last_trade_pr")), "asof_join_quotes_trades")
 
 
 def forward_fill_trade_state(spark: SparkSession, root: str) -> DataFrame:
     """Trades and quotes on one timeline per series, each carrying the last
     trade price and that trade's 30-minute average (a trade carries its own)."""
-    t = trades_with_average(latest_trades(read_trades(spark, root)))
-    q = latest_quotes(read_quotes(spark, root))
-    m = asof_backward(q, t, by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
-                      values=["trade_pr", "mov_avg_pr"], out="_trade", right_first_on_tie=True)
-    cols = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
-    quotes_filled = m.select(F.lit("Q").alias("rec_type"), *cols,
-                             F.col("_trade.trade_pr").alias("last_trade_pr"),
-                             F.col("_trade.mov_avg_pr").alias("last_mov_avg_pr"))
-    trades_filled = t.select(F.lit("T").alias("rec_type"), *cols,
-                             F.col("trade_pr").alias("last_trade_pr"),
-                             F.col("mov_avg_pr").alias("last_mov_avg_pr"))
-    return trades_filled.unionByName(quotes_filled)
+    with scratch_tables(spark, "forward_fill_trade_state") as keep:
+        t = keep(trades_with_average(keep(latest_trades(read_trades(spark, root)), "trades")), "averages")
+        q = keep(latest_quotes(read_quotes(spark, root)).select(*EVENT_KEY), "quotes")
+        m = asof_backward(q, t, by=SERIES_KEY, order=["event_tm", "event_seq_nb"],
+                          values=["trade_pr", "mov_avg_pr"], out="_trade", right_first_on_tie=True)
+        quotes_filled = m.select(F.lit("Q").alias("rec_type"), *EVENT_KEY,
+                                 F.col("_trade.trade_pr").alias("last_trade_pr"),
+                                 F.col("_trade.mov_avg_pr").alias("last_mov_avg_pr"))
+        trades_filled = t.select(F.lit("T").alias("rec_type"), *EVENT_KEY,
+                                 F.col("trade_pr").alias("last_trade_pr"),
+                                 F.col("mov_avg_pr").alias("last_mov_avg_pr"))
+        return published_result(trades_filled.unionByName(quotes_filled), "forward_fill_trade_state")

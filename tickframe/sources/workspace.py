@@ -41,6 +41,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tickframe-runs/{job}/{uuid.uuid4().hex}"
 
 
+def published_result(df: DataFrame, job: str) -> DataFrame:
+    """Write the result of ``job`` to a run folder and read it back, so that it outlives the job's scratch tables."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Gives ``keep(df, name)``, which writes a table to the shared folder and reads it back.
