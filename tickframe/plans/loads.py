@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickframe.operators import tracker
 from tickframe.operators.decode import as_staged, decode_csv, decode_json
-from tickframe.operators.dedup import latest_quotes, latest_trades
+from tickframe.operators.dedup import QUOTE_VERSION_ORDER, TRADE_VERSION_ORDER, latest_quotes, latest_trades
 from tickframe.operators.market import quotes_of, trades_of
 from tickframe.operators.merge import changed_dates, merge_versions
 from tickframe.plans.analytics import enrich_corrected, publish_analytics
@@ -158,10 +158,6 @@ def resume_end_of_day_load(spark: SparkSession, root: str, out_root: str | None
 
 # ------------------------------------------------------------ merges
 
-TRADE_ORDER = ["arrival_tm", "trade_pr"]
-QUOTE_ORDER = ["arrival_tm", "bid_pr", "bid_size", "ask_pr", "ask_size"]
-
-
 def on_dates(days: Iterable[dt.date | None]) -> Column:
     """Rows of the given business dates; None among them selects rows without a date."""
     days = list(days)
@@ -216,7 +212,7 @@ def merge_corrections_into_trades(spark: SparkSession, root: str, out_root: str
     A table that does not exist there yet starts as ``trade_ticks``.
     """
     path = f"{out_root or run_folder(spark, 'merge_corrections_into_trades')}/{TRADE_TABLE}"
-    return _merge_staged(spark, root, path, "T", "trade_ticks", TRADE_SCHEMA, trades_of, TRADE_ORDER)
+    return _merge_staged(spark, root, path, "T", "trade_ticks", TRADE_SCHEMA, trades_of, TRADE_VERSION_ORDER)
 
 
 def merge_corrections_into_quotes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -225,7 +221,7 @@ def merge_corrections_into_quotes(spark: SparkSession, root: str, out_root: str
     A table that does not exist there yet starts as ``quote_ticks``.
     """
     path = f"{out_root or run_folder(spark, 'merge_corrections_into_quotes')}/{QUOTE_TABLE}"
-    return _merge_staged(spark, root, path, "Q", "quote_ticks", QUOTE_SCHEMA, quotes_of, QUOTE_ORDER)
+    return _merge_staged(spark, root, path, "Q", "quote_ticks", QUOTE_SCHEMA, quotes_of, QUOTE_VERSION_ORDER)
 
 
 # ------------------------------------------------------------ tracked runs

@@ -6,7 +6,7 @@ from tickframe.functions.text import strip_ws
 from tickframe.functions.timecols import floor_to
 from tickframe.operators import quality
 from tickframe.operators.dedup import latest_quotes, latest_trades
-from tickframe.operators.market import daily_bars, latest_earlier_close
+from tickframe.operators.market import daily_bars, latest_earlier_close, minute_bars
 from tickframe.operators.timeseries import asof_backward, ewma, latest_per_member, sessions
 from tickframe.plans.analytics import enrich_quotes, trades_with_average
 from tickframe.schema import EVENT_KEY, SERIES_KEY, STAGED_SCHEMA
@@ -174,14 +174,7 @@ def daily_trade_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_trade_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars per symbol over all venues."""
-    t = _trades(spark, root).where(F.col("event_tm").isNotNull()) \
-        .withColumn("minute", floor_to(F.col("event_tm"), 60))
-    point = F.struct("event_tm", "event_seq_nb", "trade_pr")
-    return t.groupBy("trade_dt", "symbol", "minute").agg(
-        F.min(point).alias("_o"), F.max(point).alias("_c"), F.max("trade_pr").alias("high_pr"),
-        F.min("trade_pr").alias("low_pr"), F.count(F.lit(1)).alias("trades")).select(
-        "trade_dt", "symbol", "minute", F.col("_o.trade_pr").alias("open_pr"), "high_pr", "low_pr",
-        F.col("_c.trade_pr").alias("close_pr"), "trades")
+    return minute_bars(_trades(spark, root))
 
 
 def daily_close_returns(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from tickframe.operators.dedup import QUOTE_VERSION_ORDER, TRADE_VERSION_ORDER
 from tickframe.operators.market import quotes_of, trades_of
 from tickframe.plans.analytics import QUOTE_TRADE_ANALYTICS_SQL, enrich_quotes_for_dates, publish_analytics
-from tickframe.plans.loads import QUOTE_ORDER, QUOTE_TABLE, TRADE_ORDER, TRADE_TABLE, merged_batch, on_dates, start_published
+from tickframe.plans.loads import QUOTE_TABLE, TRADE_TABLE, merged_batch, on_dates, start_published
 from tickframe.schema import ANALYTICAL_SCHEMA, QUOTE_SCHEMA, STAGED_SCHEMA, TRADE_SCHEMA
 from tickframe.sources.sinks import write_by_date
 from tickframe.sources.tables import read_partitioned, read_table
@@ -36,7 +37,7 @@ def refresh_analytics(spark: SparkSession, staged: DataFrame, out_root: str) ->
     off at the end, so a run after one that stopped on the way finishes its
     work.  Versions with a missing value other than a time are ignored.
     """
-    tables = [(TRADE_TABLE, trades_of, TRADE_SCHEMA, TRADE_ORDER), (QUOTE_TABLE, quotes_of, QUOTE_SCHEMA, QUOTE_ORDER)]
+    tables = [(TRADE_TABLE, trades_of, TRADE_SCHEMA, TRADE_VERSION_ORDER), (QUOTE_TABLE, quotes_of, QUOTE_SCHEMA, QUOTE_VERSION_ORDER)]
     merged = [merged_batch(spark, f"{out_root}/{name}", _complete(versions(staged)), schema, order)
               for name, versions, schema, order in tables]
     (_, trade_days), (_, quote_days) = merged

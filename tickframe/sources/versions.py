@@ -70,12 +70,12 @@ def folder_of(by: tuple[str, ...], values: tuple) -> str:
 
 
 def write_version(rows: DataFrame, path: str, by: tuple[str, ...], replaced: Iterable[tuple] = (),
-                  append: bool = False) -> None:
+                  append: bool = False) -> list[str]:
     """Write ``rows`` as the new content of their partitions, then switch to it.
 
     Partitions named in ``replaced`` are switched as well, so those without
     rows become empty.  With ``append`` the rows join what the partitions
-    hold.
+    hold.  Returns the folders of the partitions that received rows.
     """
     spark, name = rows.sparkSession, uuid.uuid4().hex
     number, state = current(spark, path)
@@ -89,6 +89,7 @@ def write_version(rows: DataFrame, path: str, by: tuple[str, ...], replaced: Ite
     for partition in written:
         state[partition] = [*(state.get(partition, []) if append else []), folder]
     _record(spark, path, number + 1, state)
+    return written
 
 
 def read_current(spark: SparkSession, path: str, schema, state: State) -> DataFrame:
