@@ -24,7 +24,8 @@ NO_HOUR, LAST_HOUR = -(2 ** 31), 2 ** 31 - 1
 
 
 def _with_hour(rows: DataFrame, time: str = "event_tm") -> DataFrame:
-    return rows.withColumn("hour", F.floor(epoch_seconds(F.col(time)) / 3600).cast("int"))
+    """``rows`` with their hour, those of one hour brought together so that it gets few files."""
+    return rows.withColumn("hour", F.floor(epoch_seconds(F.col(time)) / 3600).cast("int")).hint("rebalance", *BY_HOUR)
 
 
 def _hours(folders: Iterable[str]) -> set[Hour]:
