@@ -12,6 +12,7 @@ import heapq
 import json
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.llm.storage import map_texts
 
-#: How byte-level vocabularies split a text before merging.
-PRE_TOKENS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Letters and numbers that Unicode added after version 16, which byte-level vocabularies take for other signs.
+LATER_CHARACTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f")
+
+
+def _split_pattern(letters: str, numbers: str) -> regex.Pattern:
+    """How byte-level vocabularies split a text before merging."""
+    return regex.compile(
+        rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^\p{{White_Space}}[{letters}][{numbers}]]+"
+        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+
+
+PRE_TOKENS = _split_pattern(r"\p{L}", r"\p{N}")
+_LATER = regex.compile(f"[{LATER_CHARACTERS}]")
+_WITH_LATER = _split_pattern(rf"\p{{L}}--[{LATER_CHARACTERS}]", rf"\p{{N}}--[{LATER_CHARACTERS}]")
 # The same split for texts of these characters alone, on which the faster re module agrees with it.
 _LETTER, _SPACE = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"\t-\r \x85\xa0"
 _OTHER_SCRIPT = re.compile(r"[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027\u2030-\u205e]")
@@ -31,8 +51,8 @@ _LATIN = re.compile(rf" ?[{_LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^{_LET
                     rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Longer pre-tokens are merged one pair at a time, in order of rank.
 LONG_WORD = 1000
-#: Pre-tokens whose codes a worker keeps; beyond that it starts afresh.
-CACHE_WORDS = 150_000
+#: Bytes of pre-tokens and their codes that a worker keeps, each with what Python adds; beyond that it starts afresh.
+CACHE_BYTES, ENTRY_BYTES = 24 << 20, 200
 _NO_RANK = np.int64(1 << 40)
 
 
@@ -61,7 +81,11 @@ class ByteBpe:
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self.split_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.special_codes = {token: i.to_bytes(4, "little") for token, i in self.special.items()}
-        self.codes = dict(self.special_codes)
+        self.codes, self.cached = dict(self.special_codes), 0
+
+    @cached_property
+    def rank_of(self) -> dict[int, int]:
+        return dict(zip(self.keys.tolist(), self.ranks.tolist(), strict=True))
 
     @staticmethod
     def _key(left, right):
@@ -102,13 +126,12 @@ class ByteBpe:
 
     def _encode_long(self, raw: bytes) -> bytes:
         """The ids of one long word, by a heap of the pairs that can be merged."""
-        rank_of = dict(zip(self.keys.tolist(), self.ranks.tolist(), strict=True))
         symbols = self.byte_ids[np.frombuffer(raw, np.uint8)].tolist()
         before, after = list(range(-1, len(raw) - 1)), [*range(1, len(raw)), -1]
 
         def candidate(i: int):
             j = after[i] if i >= 0 else -1
-            rank = rank_of.get(self._key(symbols[i], symbols[j])) if j >= 0 else None
+            rank = self.rank_of.get(self._key(symbols[i], symbols[j])) if j >= 0 else None
             return [] if rank is None else [(rank, i, symbols[i], symbols[j])]
 
         heap = [c for i in range(len(raw)) for c in candidate(i)]
@@ -127,21 +150,23 @@ class ByteBpe:
 
     def learn(self, words: set[str]) -> None:
         """Make sure that ``codes`` holds every one of ``words``."""
+        if self.cached > CACHE_BYTES:
+            self.codes, self.cached = dict(self.special_codes), 0
         new = [w for w in words if w not in self.codes]
-        if len(self.codes) + len(new) > CACHE_WORDS:
-            self.codes = dict(self.special_codes)
-            new = [w for w in words if w not in self.codes]
-        self.codes.update(zip(new, self.encode_words(new), strict=True))
+        codes = self.encode_words(new)
+        self.codes.update(zip(new, codes, strict=True))
+        self.cached += sum(map(len, new)) + sum(map(len, codes)) + ENTRY_BYTES * len(new)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The pieces of ``text`` that are encoded on their own; special tokens are pieces too."""
+        split = _LATIN if not _OTHER_SCRIPT.search(text) else _WITH_LATER if _LATER.search(text) else PRE_TOKENS
         if not self.split_special.search(text):
-            return (PRE_TOKENS if _OTHER_SCRIPT.search(text) else _LATIN).findall(text)
+            return split.findall(text)
         pieces, at = [], 0
         for match in self.split_special.finditer(text):
-            pieces += [*PRE_TOKENS.findall(text, at, match.start()), match.group()]
+            pieces += [*split.findall(text[at:match.start()]), match.group()]
             at = match.end()
-        return pieces + PRE_TOKENS.findall(text, at)
+        return pieces + split.findall(text[at:])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned 32-bit integers."""
@@ -159,20 +184,24 @@ def load_tokenizer(spark: SparkSession, path: str | None = None):
     return spark.sparkContext.broadcast(ByteBpe(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
     """``doc_id, token_ids`` of every row of ``docs``.
 
     ``token_ids`` holds little-endian unsigned 32-bit integers, the layout that
-    training jobs map into memory.  Null and empty texts have no tokens.
+    training jobs map into memory.  Null and empty texts have no tokens.  With
+    ``decoded``, ``text`` is what the ids stand for, decoded in the same step.
     """
     tokenizer = load_tokenizer(docs.sparkSession, path)
 
     def work(batches):
         for batch in batches:
             ids = tokenizer.value.encode([text or "" for text in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+            columns = {"doc_id": batch["doc_id"], "token_ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["text"] = pa.array(map(tokenizer.value.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return map_texts(docs.select("doc_id", "text"), work, "doc_id long, token_ids binary")
+    return map_texts(docs.select("doc_id", "text"), work, "doc_id long, token_ids binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:

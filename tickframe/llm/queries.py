@@ -29,7 +29,7 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the text decoded from them."""
-    decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, root)))
+    decoded = bpe.encode_documents(read_documents(spark, root), decoded=True)
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -33,10 +33,10 @@ VALUE_HEAD = (rf"[^{BREAK}]*?{CREDENTIAL}[^{BREAK}]*+(?:[\"'`\])]*+[ \t]*+(?:=>|
               r"(?![\"'`]?[A-Za-z][\w+.\-]*+://)")
 #: An unquoted value goes on after a comma, semicolon or ampersand unless a space or another name follows.
 _PLAIN = r"[^\s\"'`<>,;&]"
-VALUE = (r"(?:\"[^\"\\\n]*+(?:\\.[^\"\\\n]*+){0,64}+\"|'[^'\n]++'|`[^`\n]++`|"
-         rf"[\"'`]?{_PLAIN}++(?:[,;&](?!\s|$|[\w.\-]++\s*+[=:]){_PLAIN}*+){{0,64}}+)")
+VALUE = (r"(?:\"[^\"\\\n]*+(?:\\.[^\"\\\n]*+)*+\"|'[^'\n]++'|`[^`\n]++`|"
+         rf"[\"'`]?{_PLAIN}++(?:[,;&](?!\s|$|[\w.\-]++\s*+[=:]){_PLAIN}*+)*+)")
 #: In the password of a URL an @ counts only if another one follows before the path.
-URL_VALUE = r"[^\s\"'<>@]++(?:@(?=[^\s/\"'<>@]*+@)[^\s\"'<>@]*+){0,64}+@"
+URL_VALUE = r"[^\s\"'<>@]++(?:@(?=[^\s/\"'<>@]*+@)[^\s\"'<>@]*+)*+@"
 #: One word, or a whole credential with its value.
 TOKEN = f"{URL_HEAD}{URL_VALUE}|{VALUE_HEAD}{VALUE}|[^{BREAK}]+"
 #: Every text with a candidate has a digit next to five characters of keys, speaks of a credential or holds a URL.
