@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickframe.sources.tables import read_table
+from tickframe.sources.versions import file_system
 from tickframe.sources.workspace import run_folder
 
 #: Largest Arrow batch handed to a Python worker, so that long texts cannot fill its memory.
@@ -21,6 +24,27 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded", default=None)
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The folders that ``saved`` writes within the block, in order."""
+    folders: list[str] = []
+    token = _recorded.set(folders)
+    try:
+        yield folders
+    finally:
+        _recorded.reset(token)
+
+
+def remove_tables(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders that the same run wrote with ``saved`` and has no more use for."""
+    for folder in folders:
+        path, fs = file_system(spark, folder)
+        fs.delete(path, True)
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -30,6 +54,8 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
+    if (recorded := _recorded.get()) is not None:
+        recorded.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
