@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickframe.llm import bpe, mixing, near_dedup, secrets_scan, toxicity
-from tickframe.llm.storage import ROW_ID, numbered, read_documents, saved
+from tickframe.llm.storage import ROW_ID, numbered, read_documents, recorded_tables, remove_tables, saved
 from tickframe.sources.tables import read_table
 
 
@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, with their number and a digest of the text decoded from them."""
-    decoded = bpe.decode_documents(bpe.encode_documents(docs))
+    decoded = bpe.encode_documents(docs, decoded=True)
     return decoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("text", 256).alias("decoded_sha256"))
 
@@ -70,8 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written before the next one starts."""
-    docs = read_documents(spark, root)
+    """Apply all stages to ``documents``, each written before the next one starts.
+
+    What a stage reads, and what it writes on the way, is removed once its result is written.
+    """
+    docs, result = read_documents(spark, root), []
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, root), f"pipeline-{name.replace(' ', '-')}")
+        with recorded_tables() as tables:
+            docs = saved(stage(spark, docs, root), f"pipeline-{name.replace(' ', '-')}")
+        remove_tables(spark, [*result, *tables[:-1]])
+        result = tables[-1:]
     return docs
