@@ -59,6 +59,16 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """``saved(make(), job)``; what ``make`` saved on the way is removed."""
+    with recorded_tables() as tables:
+        result = saved(make(), job)
+    remove_tables(result.sparkSession, tables[:-1])
+    if (recorded := _recorded.get()) is not None:
+        recorded.append(tables[-1])
+    return result
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique ``ROW_ID`` for every row, stored so that it stays the same however often it is read.
 
