@@ -55,15 +55,15 @@ def test_latest_per_member_matches_brute_force(spark):
     schema = "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb int, v int"
     rows = list({(r[0], r[1], r[2], r[3], r[4]): r for r in _ticks(5, 800)}.values())
     df = spark.createDataFrame(rows, schema)
-    out = latest_per_member(df, ["trade_dt", "symbol"], ORDER, "exchange", ["XA", "XB"], ["v"], bucket_seconds=60)
-    got = {(r["symbol"], r["exchange"], r["event_tm"], r["event_seq_nb"]):
-           tuple(r[f"_m{i}"]["v"] if r[f"_m{i}"] else None for i in range(2)) for r in out.collect()}
+    out = latest_per_member(df, ["trade_dt", "symbol"], ORDER, "exchange", ["v"], bucket_seconds=60)
+    got = {(r["symbol"], r["exchange"], r["event_tm"], r["event_seq_nb"], r["of"]): r["_latest"]["v"] for r in out.collect()}
+    want = {}
     for q in rows:
-        want = []
         for venue in ("XA", "XB"):
             cands = [r for r in rows if r[1] == q[1] and r[2] == venue and _key(r) <= _key(q)]
-            want.append(max(cands, key=_key)[5] if cands else None)
-        assert got[(q[1], q[2], q[3], q[4])] == tuple(want), q
+            if cands:
+                want[(q[1], q[2], q[3], q[4], venue)] = max(cands, key=_key)[5]
+    assert got == want
 
 
 @pytest.mark.parametrize("alpha", [0.1, 0.9])

@@ -153,34 +153,36 @@ def sessions(df: DataFrame, by: Sequence[str], time: str, value: str, gap_second
         F.max("high").alias("high"), F.min("low").alias("low")).drop("_session")
 
 
-def latest_per_member(df: DataFrame, by: Sequence[str], order: Sequence[str], member: str,
-                      members: Sequence[str], values: Sequence[str],
-                      bucket_seconds: int = 60) -> DataFrame:
+def latest_per_member(df: DataFrame, by: Sequence[str], order: Sequence[str], member: str, values: Sequence[str],
+                      out: str = "_latest", bucket_seconds: int = 60) -> DataFrame:
     """For every row, each member's latest row at or before it within ``by``.
 
-    Adds one struct column ``_m<i>`` per entry of ``members`` (for example
-    one per exchange), holding that member's latest ``values`` at or before
-    the row in ``order`` (NULLs first), the row itself included; NULL when the
-    member has no such row.  Like ``asof_backward`` the series is cut into
-    time buckets, with one carried-in state per bucket and member.
+    Gives one row per row of ``df`` and member (for example per exchange) that
+    has such a row, itself included: the columns of ``df``, the member as
+    ``of``, and a struct ``out`` of that member's ``order`` and ``values``.
+    Rows without any member keep one row with both NULL; a NULL member counts
+    for no row.
+
+    Like ``asof_backward`` the series is cut into time buckets, with one
+    carried-in state per bucket and member, so any number of members is only
+    a matter of more rows.
     """
-    by, order, values = list(by), list(order), list(values)
+    by, order = list(by), list(order)
     rows = df.withColumn("_b", _bucket(order, bucket_seconds))
-    state = F.struct(*[F.col(c) for c in order + values])
-    per_bucket = rows.groupBy(*by, "_b").agg(*[
-        F.max(F.when(F.col(member) == m, state)).alias(f"_l{i}") for i, m in enumerate(members)])
-    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*by, "_b", *[
-        F.last(f"_l{i}", ignorenulls=True).over(earlier).alias(f"_c{i}") for i in range(len(members))])
-    joined = rows.join(carry, by + ["_b"])
+    state = F.struct(*[F.col(c) for c in [*order, *values]])
+    last = rows.where(F.col(member).isNotNull()).groupBy(*by, "_b", F.col(member).alias("of")).agg(F.max(state).alias("_last"))
+    since = last.groupBy(*by, "of").agg(F.min("_b").alias("_since"))
+    earlier = Window.partitionBy(*by, "of").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.select(*by, "_b").distinct().join(since, by).where(F.col("_since") <= F.col("_b"))
+               .join(last, [*by, "_b", "of"], "left")
+               .select(*by, "_b", "of", F.last("_last", ignorenulls=True).over(earlier).alias("_carry")))
     # A range frame: rows of other members tied on the whole order count as
     # at or before.
-    within = Window.partitionBy(*by, "_b") \
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
+    within = Window.partitionBy(*by, "_b", "of").orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = [F.coalesce(F.last(F.when(F.col(member) == m, state), ignorenulls=True).over(within),
-                         F.col(f"_c{i}")).alias(f"_m{i}") for i, m in enumerate(members)]
-    return joined.select(*df.columns, *latest)
+    own = F.last(F.when(F.col(member) == F.col("of"), state), ignorenulls=True).over(within)
+    found = rows.join(carried, [*by, "_b"], "left").withColumn(out, F.coalesce(own, F.col("_carry")))
+    return found.where(F.col(out).isNotNull() | F.col("of").isNull()).select(*df.columns, "of", out)
 
 
 def ewma(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, alpha: float,

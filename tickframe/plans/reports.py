@@ -275,27 +275,15 @@ def prevailing_quote_for_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consolidated_best_quote(spark: SparkSession, root: str) -> DataFrame:
-    """Best bid and ask over all venues at each quote, from each venue's latest quote.
-
-    The venues are read from the data first (a handful of codes), like a
-    pivot, and each gets its own carried state.
-    """
-    q = _quotes(spark, root)
-    venues = sorted(r["exchange"] for r in read_quotes(spark, root).select("exchange").distinct().collect()
-                    if r["exchange"] is not None)
-    if not venues:
-        venues = [""]
-    m = latest_per_member(q, ["trade_dt", "symbol"], ["event_tm", "event_seq_nb"], "exchange",
-                          venues, ["bid_pr", "ask_pr"])
-    states = [F.col(f"_m{i}") for i in range(len(venues))]
-    bids = [F.when(s["bid_pr"] > 0, s["bid_pr"]) for s in states]
-    asks = [F.when(s["ask_pr"] > 0, s["ask_pr"]) for s in states]
-    best_bid = F.greatest(*bids) if len(bids) > 1 else bids[0]
-    best_ask = F.least(*asks) if len(asks) > 1 else asks[0]
-    present = sum((F.when(s.isNotNull(), 1).otherwise(0) for s in states), F.lit(0))
-    return m.select(*EVENT_KEY, best_bid.alias("best_bid_pr"), best_ask.alias("best_ask_pr"),
-                    present.cast("int").alias("exchanges"),
-                    (best_bid > best_ask).alias("crossed"))
+    """Best bid and ask over all venues at each quote, from each venue's latest quote."""
+    with scratch_tables(spark, "consolidated_best_quote") as keep:
+        q = keep(_quotes(spark, root).select(*EVENT_KEY, "bid_pr", "ask_pr"), "quotes")
+        shown = latest_per_member(q, ["trade_dt", "symbol"], ["event_tm", "event_seq_nb"], "exchange", ["bid_pr", "ask_pr"])
+        bid, ask = F.col("_latest.bid_pr"), F.col("_latest.ask_pr")
+        best = shown.groupBy(*EVENT_KEY).agg(
+            F.max(F.when(bid > 0, bid)).alias("best_bid_pr"), F.min(F.when(ask > 0, ask)).alias("best_ask_pr"),
+            F.count("_latest").cast("int").alias("exchanges"))
+        return published_result(best.withColumn("crossed", F.col("best_bid_pr") > F.col("best_ask_pr")), "consolidated_best_quote")
 
 
 def ewma_trade_price(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
