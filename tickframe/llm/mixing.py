@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tickframe.llm.storage import ROW_ID, numbered, saved
+from tickframe.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that a key range holds on average.
@@ -22,16 +22,11 @@ MAX_EPOCHS = 3
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     """``size`` in words, and a key from 0 to 2**62 - 1 that depends on the document alone.
 
-    Numbered rows without a ``doc_id`` get a key by their number, so that each has its own.
+    The text counts too, so that rows with a missing or repeated ``doc_id`` have keys of their own.
     """
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    if ROW_ID in docs.columns:
-        key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), F.lit("row"), ROW_ID)).otherwise(key)
+    key = F.xxhash64(F.lit(seed), "doc_id", "text")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.withColumns({
-        "size": size,
-        "mix_key": F.shiftrightunsigned(key, 2),
-    })
+    return docs.withColumns({"size": size, "mix_key": F.shiftrightunsigned(key, 2)})
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...]) -> DataFrame:
@@ -104,7 +99,8 @@ def taken_words(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int
     or three times its words.  A source's last document is cut where the
     budget ends, so the source's taken words are its rounded target.  Null and
     empty texts have size 0 and give nothing; rows of a null source form a
-    source of their own; rows that repeat a ``doc_id`` are taken alike.
+    source of their own.  Rows equal in ``doc_id`` and text are taken alike, so
+    where the budget ends among n of them, up to n - 1 words are left over.
     """
     sized = saved(_sized(docs.select("doc_id", "text", "source"), seed).drop("text"), "mixing-sizes")
     return _with_taken(sized, mixing_plan(sized, weights)).select("doc_id", "size", "source_size", "target", "taken")
@@ -123,9 +119,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed:
     The document in which a source's budget ends appears once more with only
     the words that still fit (``n_chars`` follows, where there is such a column).
     """
-    columns, docs = docs.columns, numbered(docs)
-    sizes = saved(_sized(docs.select("doc_id", "text", "source", ROW_ID), seed).drop("text"), "mixing-sizes")
-    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), "doc_id", "text", "source", ROW_ID)
+    columns = docs.columns
+    sizes = saved(_sized(docs.select("doc_id", "text", "source"), seed).drop("text"), "mixing-sizes")
+    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), "doc_id", "text", "source")
     rows = _with_taken(_sized(inner, seed), mixing_plan(sizes, weights)).where("taken > 0")
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rows = rows.select("doc", "taken", "size", F.explode(F.sequence(F.lit(1), copies)).alias("epoch"))
