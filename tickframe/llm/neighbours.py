@@ -60,6 +60,10 @@ def search_block(query_ids, queries, ids, vectors, k: int) -> list[tuple[int, in
         scores = np.zeros(len(rows))
         for d in range(queries.shape[1]):
             scores += queries[rows, d] * vectors[start + columns, d]
+        # Of many equal vectors, which all pass the bound, only the first k can stay.
+        order = np.lexsort((ids[start + columns], -scores, rows))
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows[order]) < k]
+        rows, columns, scores = rows[order], columns[order], scores[order]
         for row, score, near in zip(rows.tolist(), scores.tolist(), (-ids[start + columns]).tolist(), strict=True):
             heap = heaps[row]
             if len(heap) < k:
@@ -90,8 +94,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     Both tables hold ``vec_id`` and ``embedding``.  Nearness is the largest
     inner product in double precision, ties going to the smaller ``vec_id``;
     a query never finds its own ``vec_id``.  With fewer candidates all are
-    returned.  Vectors that are null, empty or all zero, or that hold a null or
-    non-finite component, take no part; only vectors of equal length meet.
+    returned.  Rows without a ``vec_id`` and vectors that are null, empty or all
+    zero, or that hold a null or non-finite component, take no part; only
+    vectors of equal length meet.  Of rows that share a ``vec_id`` the one with
+    the largest vector counts, compared component by component.
     """
     share_package(vectors.sparkSession)
 
@@ -99,7 +105,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         vector = F.transform("embedding", lambda x: x.cast("double"))
         finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
         return saved(df.select("vec_id", vector.alias("vector"))
-                     .where(finite & F.exists("vector", lambda x: x != 0)), "vectors")
+                     .where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+                     .groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
 
     vectors, queries = usable(vectors), usable(queries)
     blocks, query_blocks = (F.lit(1 + n // size).cast("long") for n, size in
