@@ -8,7 +8,9 @@ anchor is the same in another place, all strings through it are repeated.  For
 the rest, near the ends of copied passages, the suffixes that start at the
 anchors are sorted: tasks exchange front-coded sorted runs, loser trees merge
 them, and the shared prefixes of neighbours, forwards and backwards, tell which
-strings are repeated.
+strings are repeated.  An anchor with more surroundings than one task should
+merge, such as one in a licence text, is spread instead: the strings through
+each of its places are hashed and counted.
 """
 
 from __future__ import annotations
@@ -152,6 +154,41 @@ def _merge(bucket: pa.Table) -> pa.Table:
                      "most": most[found].astype(np.int32)})
 
 
+def _strings_through(batches):
+    """A hash of every 200-byte string through the given anchors, with the number of bytes it has before the anchor."""
+    before = np.arange(REACH + 1)
+    for batch in batches:
+        for text, places in zip(as_bytes(batch["text"]), batch["places"].to_pylist(), strict=True):
+            prefix = prefix_hash(np.frombuffer(text, np.uint8))
+            for low in range(0, len(places), 1000):
+                part = places[low:low + 1000]
+                at, gram, around = (np.array([p[name] for p in part], np.int64) for name in ("at", "gram", "around"))
+                starts = at[:, None] - before
+                row, offset = np.nonzero((starts >= 0) & (starts + WIDTH <= len(text)))
+                first = starts[row, offset]
+                # Strings count as equal only with the anchor in the same place, so that none is counted twice where it stands.
+                string = mix(span_hash(prefix, first, first + WIDTH) ^ mix(gram.view(np.uint64)[row] + offset.astype(np.uint64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(gram[row]), pa.array(around[row]), pa.array(offset.astype(np.int32)), pa.array(string.view(np.int64))],
+                    ["gram", "around", "before", "string"])
+
+
+def _texts_at(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """``text, places``: for every kind of surroundings one text that holds it, and where."""
+    places = (kinds.groupBy("one.doc_id", "one.text_key")
+              .agg(F.collect_list(F.struct("one.at", "gram", "around")).alias("places")))
+    # Repeated rows would bring the same anchor twice.
+    return docs.join(places, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("text", "places")
+
+
+def _counted(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """What ``_merge`` finds, by counting hashed strings; no task holds all surroundings of an anchor."""
+    strings = saved(map_texts(_texts_at(docs, kinds), _strings_through, "gram long, around long, before int, string long"), "hot-strings")
+    again = saved(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "hot-repeats")
+    return (strings.join(again, "string", "left_semi").groupBy("gram", "around")
+            .agg(F.min("before").alias("least"), F.max("before").alias("most")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, start, end``: stretches of ``docs`` (with ``text_key``) that repeated strings cover; they may overlap."""
     found = saved(map_texts(docs, _anchored, "doc_id long, text_key long, at int, first int, last int, gram long, around long"), "anchors")
@@ -161,14 +198,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     open_ = shared.where("not alike")
     kinds = saved(open_.groupBy("gram", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "at")).alias("one")), "anchor-kinds")
-    buckets = 1 + kinds.count() // MERGED
-    places = (kinds.groupBy("one.doc_id", "one.text_key")
-              .agg(F.collect_list(F.struct("one.at", "gram", "around")).alias("places")))
-    # Repeated rows would bring the same anchor twice.
-    texts = docs.join(places, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
-    runs = map_texts(texts.select("text", "places"), _runs(buckets),
+    # Anchors with more surroundings than a task merges on average; there is at most one for every MERGED kinds.
+    hot = saved(kinds.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > MERGED).select("gram"), "hot-anchors")
+    merged = kinds.join(hot, "gram", "left_anti")
+    buckets = 1 + merged.count() // MERGED
+    runs = map_texts(_texts_at(docs, merged), _runs(buckets),
                      "bucket long, shared binary, rest binary, before binary, sizes binary, keys binary")
     partly = runs.groupBy("bucket").applyInArrow(_merge, "gram long, around long, least int, most int")
+    if not hot.isEmpty():
+        partly = partly.unionByName(_counted(docs, kinds.join(hot, "gram", "left_semi")))
     judged = saved(kinds.select("gram", "around", "copies").join(partly, ["gram", "around"], "left")
                    .where("copies > 1 or most is not null"), "repeated-kinds")
     whole = F.col("copies") > 1
