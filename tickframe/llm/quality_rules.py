@@ -25,17 +25,21 @@ UPPER[65:91] = True
 LOWER[97:123] = True
 MARKS = np.zeros(256, bool)
 MARKS[list(string.punctuation.encode())] = True
+#: Bytes of letters and digits; every character beyond ASCII counts as one.
+SPOKEN = np.zeros(256, bool)
+SPOKEN[list((string.ascii_letters + string.digits).encode())] = True
+SPOKEN[128:] = True
 STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 WINDOW = 8
 #: Words of a window in which different words are counted: the share of different words falls with a text's length.
 VARIETY_WINDOW = 100
 #: What is believed of every rule before any vote is seen: how often it finds its defect in bad and in good documents.
 FOUND = np.array([0.3, 0.003])
-#: Weight of these beliefs and of the believed class balance, as shares of the corpus.
-FOUND_WEIGHT, BALANCE_WEIGHT = np.array([0.03, 0.1]), 1.0
+#: Weight of these beliefs and of the believed class balance, as shares of the corpus: the votes weigh more.
+FOUND_WEIGHT, BALANCE_WEIGHT = np.array([0.01, 0.1]), 0.3
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower",
-            "n_distinct_words", "n_stutters", "n_marks", "n_window_words", "n_window_distinct")
+            "n_distinct_words", "n_stutters", "n_marks", "n_bare_words", "n_window_words", "n_window_distinct")
 
 
 def varied(words: np.ndarray) -> tuple[int, int]:
@@ -57,6 +61,7 @@ def measure(text: bytes) -> tuple[int, ...]:
     data = np.frombuffer(text, np.uint8)
     starts, ends = spans(data)
     words = span_hash(prefix_hash(data), starts, ends)
+    spoken = np.append(0, np.cumsum(SPOKEN[data]))
     lines = [line for line in text.split(b"\n") if line.strip()]
     windows = run_hash(words, WINDOW)
     ordered = np.sort(windows)
@@ -71,7 +76,7 @@ def measure(text: bytes) -> tuple[int, ...]:
     return (len(words), np.count_nonzero((IN_WORD & STARTS_CHARACTER)[data]), np.count_nonzero(SYMBOLS[data]),
             len(lines) - len(set(lines)), covered, len(lines), np.count_nonzero(UPPER[data]),
             np.count_nonzero(LOWER[data]), len(np.unique(words)), np.count_nonzero(words[1:] == words[:-1]),
-            np.count_nonzero(MARKS[data]), *varied(words))
+            np.count_nonzero(MARKS[data]), np.count_nonzero(spoken[ends] == spoken[starts]), *varied(words))
 
 
 def _measured(batches):
@@ -89,7 +94,11 @@ def _share(part: str, whole: str) -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """The voting rules over ``MEASURES``."""
+    """The voting rules over ``MEASURES``.
+
+    They overlap: most defects show in two measures, and it is from rules that
+    agree that the label model learns which ones to trust.
+    """
     length = _share("word_chars", "n_words")
     symbols = _share("n_symbols", "n_words")
     duplicates = _share("n_dup_lines", "n_lines")
@@ -97,6 +106,7 @@ def rules() -> dict[str, Column]:
     stutters = _share("n_stutters", "n_words")
     variety = _share("n_window_distinct", "n_window_words")
     marks = _share("n_marks", "word_chars")
+    bare = _share("n_bare_words", "n_words")
     # Capitals are counted among A-Z and a-z: a few acronyms say nothing about a text in another script.
     latin = F.col("n_upper") + F.col("n_lower") >= 0.5 * F.col("word_chars")
     return {
@@ -107,6 +117,7 @@ def rules() -> dict[str, Column]:
         "stutters": _vote(stutters < 0.05, stutters > 0.2),
         "variety": _vote((variety > 0.4) & (F.col("n_words") >= 50), variety < 0.2),
         "marks": _vote(marks < 0.1, marks > 0.2),
+        "bare_words": _vote(bare < 0.05, bare > 0.2),
     }
 
 
