@@ -4,8 +4,9 @@ Strings that could be credentials are taken from whole texts together with the
 words before them: long strings as keys have them, and whatever is given as the
 value of a password, token or the like or as the password in a URL.  A random forest trained on labelled findings then judges
 length, character transitions, how much of the string dictionary words cover,
-whether it looks like a path, and the neighbouring words.  Everything runs as
-built-in functions inside the JVM.
+whether it looks like a path, and the neighbouring words.  The dictionary is
+counted from the documents themselves, so it speaks their languages.
+Everything runs as built-in functions inside the JVM.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tickframe.llm.secret_findings import labelled_findings
+from tickframe.llm.secret_findings import PLAIN_WORDS, labelled_findings
 from tickframe.llm.storage import ROW_ID, numbered, saved
 
 #: A candidate wherever it stands: 12 or more characters of keys, hashes and paths, one of them a digit.
@@ -47,14 +48,26 @@ HARMLESS_WORDS = r"(?i)commit|sha\d|md5|checksum|hash|version|number|order|file|
 #: What stands for a value without being one: variables, templates, calls and rows of one sign.
 PLACEHOLDER = r"^[$%]?[({\[<]|^\$[A-Za-z_]+$|^(.)\1*$|\w\(|\w\[|^(?i:none|null|nil|true|false|str|string|required|optional|redacted|undefined)$"
 ISSUED = r"^(AKIA|ASIA|ghp_|gho_|sk_live_|xox[bp]-|AIza)"
-DICTIONARY = ("about answer beta change example file house image letter me module morning number of password people photo "
-              "release river site small test the then token turned under user version with and").split()
+#: Words that names of files, settings and placeholders hold, whatever language the texts are in.
+NAME_WORDS = ("beta changeme example file house image images jpg lib module packages password photo python release site test the "
+              "token user usr version").split()
+#: The dictionary has the words found in most documents, so many at most, each in at least so many documents.
+DICTIONARY_WORDS, WORD_DOCUMENTS = 4096, 10
 
 
-def _features() -> dict[str, Column]:
+def common_words(docs: DataFrame, limit: int = DICTIONARY_WORDS, min_documents: int = WORD_DOCUMENTS) -> list[str]:
+    """The ``limit`` words that most documents hold, in lower case, the most common first; equally common ones by code point."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))
+    counted = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    return [row.word for row in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
+
+
+def _features(dictionary: list[str]) -> dict[str, Column]:
     text, length = F.col("finding"), F.length("finding")
     changes = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
-    uncovered = F.regexp_replace(F.lower(text), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
+    # Names join words with capitals or signs.
+    parts = F.regexp_extract_all(text, F.lit(r"\p{Lu}?\p{Ll}++|[\p{L}&&[^\p{Ll}]]++"), F.lit(0))
+    covered = F.array_join(F.filter(parts, lambda part: F.lower(part).isin(dictionary)), "")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / length
@@ -64,7 +77,7 @@ def _features() -> dict[str, Column]:
 
     return {
         "length": length.cast("double"), "transitions": share(changes), "digits": share("[0-9]"), "hex": share("[0-9a-f]"),
-        "capitals": share("[A-Z]"), "covered": 1 - F.length(uncovered) / length, "slashes": share("[/.]"),
+        "capitals": share("[A-Z]"), "covered": F.length(covered) / length, "slashes": share("[/.]"),
         "dashes": share("-"), "issued": says("finding", ISSUED), "credential": says("before", CREDENTIAL_WORDS),
         "credential_2": says("before_2", CREDENTIAL_WORDS), "harmless": says("before", HARMLESS_WORDS),
         "harmless_2": says("before_2", HARMLESS_WORDS), "signs": share(r"[^A-Za-z0-9/._\-\s]"), "spaces": share(r"\s"),
@@ -72,12 +85,12 @@ def _features() -> dict[str, Column]:
     }
 
 
-def train(findings: DataFrame, seed: int = 7) -> PipelineModel:
+def train(findings: DataFrame, dictionary: list[str], seed: int = 7) -> PipelineModel:
     """A random forest for ``finding, before_2, before, label`` (1: a secret)."""
-    names = list(_features())
+    features = _features(dictionary)
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=7, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(
-        findings.withColumns(_features()))
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), forest]).fit(
+        findings.withColumns(features))
 
 
 def _places(token: Column, position: Column) -> Column:
@@ -118,8 +131,12 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def _judged(docs: DataFrame, findings: DataFrame | None, min_probability: float) -> DataFrame:
-    model = train(saved(labelled_findings(docs.sparkSession) if findings is None else findings, "secret-findings"))
-    judged = model.transform(candidates(docs.select("doc_id", "text")).withColumns(_features()))
+    common = common_words(docs)
+    if len(common) < len(PLAIN_WORDS):
+        common += PLAIN_WORDS
+    dictionary = list(dict.fromkeys(common + NAME_WORDS))
+    model = train(saved(labelled_findings(docs.sparkSession, common) if findings is None else findings, "secret-findings"), dictionary)
+    judged = model.transform(candidates(docs.select("doc_id", "text")).withColumns(_features(dictionary)))
     return (judged.withColumn("probability", vector_to_array("probability")[1])
             .withColumn("is_secret", F.col("probability") >= min_probability))
 
