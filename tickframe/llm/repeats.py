@@ -192,8 +192,9 @@ def _counted(docs: DataFrame, kinds: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, start, end``: stretches of ``docs`` (with ``text_key``) that repeated strings cover; they may overlap."""
     found = saved(map_texts(docs, _anchored, "doc_id long, text_key long, at int, first int, last int, gram long, around long"), "anchors")
-    twice = (found.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
-             .where("n > 1").select("gram", (F.col("low") == F.col("high")).alias("alike")))
+    # Written first: a join in the same stage as the count could not split the places of a very common anchor.
+    twice = saved(found.groupBy("gram").agg(F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high"))
+                  .where("n > 1").select("gram", (F.col("low") == F.col("high")).alias("alike")), "repeated-anchors")
     shared = saved(found.join(twice, "gram"), "shared-anchors")
     open_ = shared.where("not alike")
     kinds = saved(open_.groupBy("gram", "around").agg(
