@@ -113,15 +113,16 @@ def _with_taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
             .withColumn("taken", F.col("epochs") * F.col("size") + last).drop("plan_source"))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0, row: str = "doc_id") -> DataFrame:
     """The mix itself, with the columns of ``docs``: one row per epoch of a document.
 
     The document in which a source's budget ends appears once more with only
     the words that still fit (``n_chars`` follows, where there is such a column).
+    ``row`` names the column that tells rows apart.
     """
     columns = docs.columns
-    sizes = saved(_sized(docs.select("doc_id", "text", "source"), seed).drop("text"), "mixing-sizes")
-    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), "doc_id", "text", "source")
+    sizes = saved(_sized(docs.select(F.col(row).alias("doc_id"), "text", "source"), seed).drop("text"), "mixing-sizes")
+    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(row).alias("doc_id"), "text", "source")
     rows = _with_taken(_sized(inner, seed), mixing_plan(sizes, weights)).where("taken > 0")
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
     rows = rows.select("doc", "taken", "size", F.explode(F.sequence(F.lit(1), copies)).alias("epoch"))
