@@ -61,7 +61,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in the proportions of the source weights; some appear once per epoch."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(numbered(docs), row=ROW_ID).drop(ROW_ID)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
