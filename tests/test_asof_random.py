@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.operators.timeseries import asof_backward, ewma, latest_per_member
 
@@ -51,6 +52,17 @@ def test_asof_matches_brute_force(spark, seed, untimed, sequence, right_first):
         assert got[(lr[1], lr[2], lr[3], lr[4])] == (best[5] if best else None), lr
 
 
+def test_asof_attaches_series_without_joining_the_rows(spark):
+    schema = "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb int, v int"
+    left, right = (spark.createDataFrame(_ticks(seed, 300), schema) for seed in (11, 12))
+    plan = asof_backward(left, right, BY, ORDER, ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    series = left.where("symbol = 'HOT' AND exchange = 'XA'").select(*BY).distinct().withColumn("close", F.lit(7))
+    got = asof_backward(left, right, BY, ORDER, ["v"], series=series, bucket_seconds=60).collect()
+    assert len(got) == left.count()
+    assert all(r["close"] == (7 if (r["symbol"], r["exchange"]) == ("HOT", "XA") else None) for r in got)
+
+
 def test_latest_per_member_matches_brute_force(spark):
     schema = "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb int, v int"
     rows = list({(r[0], r[1], r[2], r[3], r[4]): r for r in _ticks(5, 800)}.values())

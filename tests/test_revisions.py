@@ -10,6 +10,7 @@ from tests.oracle import assert_same, rows_of_spark
 from tickframe.operators import tracker
 from tickframe.plans import analytics, revisions
 from tickframe.schema import ANALYTICAL_SCHEMA, QUOTE_SCHEMA, STAGED_SCHEMA, TRADE_SCHEMA
+from tickframe.sources import versions
 from tickframe.sources.tables import read_partitioned
 
 DAYS = [dt.date(2024, 1, d) for d in range(1, 6)]
@@ -58,6 +59,23 @@ def test_refresh_touches_only_affected_dates(spark, tmp_path):
     assert rows_of_spark(whole) == rows_of_spark(analytics.enrich_quotes(*tables))
 
 
+def test_first_refresh_writes_each_date_once(spark, tmp_path):
+    out, root = str(tmp_path / "out"), str(tmp_path / "in")
+    # The trade and the quote of every date come in two versions each.
+    ticks = {"trade_ticks": ([trade(d, 10, 1, price, arrival) for d in DAYS for price, arrival in ((4, 1), (5, 2))], TRADE_SCHEMA),
+             "quote_ticks": ([quote(d, 11, 2, bid, arrival) for d in DAYS for bid, arrival in ((8, 1), (9, 2))], QUOTE_SCHEMA)}
+    for name, (rows, schema) in ticks.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/{name}.parquet")
+    staged(spark, [trade(DAYS[1], 10, 1, 6, arrival=30)]).write.parquet(f"{root}/staged_events.parquet")
+    got = revisions.refresh_analytics_after_corrections(spark, root, out).collect()
+    # The second of these dates was not merged, so its versions are still to be reduced.
+    assert sorted((r["trade_dt"], r["bid_pr"], r["last_trade_pr"], r["close_pr"]) for r in got) == [(DAYS[1], 9, 6, 5), (DAYS[2], 9, 5, 6)]
+    for name, schema in (("trade", TRADE_SCHEMA), ("quote", QUOTE_SCHEMA)):
+        assert {r["trade_dt"] for r in read_partitioned(spark, f"{out}/{name}", schema).collect()} == set(DAYS)
+        assert versions.unused(spark, f"{out}/{name}") == []
+    assert revisions.refresh_analytics_after_corrections(spark, root, out).count() == 0
+
+
 def test_a_run_after_a_stopped_one_finishes_its_work(spark, tmp_path, monkeypatch):
     out = str(tmp_path)
     revisions.refresh_analytics(spark, staged(spark, [trade(d, 10, 1, 5) for d in DAYS], [quote(d, 11, 2) for d in DAYS]), out)

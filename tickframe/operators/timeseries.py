@@ -8,8 +8,8 @@ series into one task:
   second (a partial aggregate before the shuffle), so the window that follows
   sees at most 86,400 rows per symbol and day however many trades there are;
 * the as-of match splits each series into time buckets, resolves matches
-  inside a bucket with a window, and brings the last earlier match into each
-  bucket from a per-bucket summary that is again bounded by the clock.
+  inside a bucket with a window, and puts the last earlier match in front of
+  each bucket, from a per-bucket summary that is again bounded by the clock.
 """
 
 from collections.abc import Sequence
@@ -76,7 +76,7 @@ def _bucket(order: Sequence[str], bucket_seconds: int) -> Column:
 
 def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: Sequence[str],
                   values: Sequence[str], out: str = "_match", right_first_on_tie: bool = True,
-                  bucket_seconds: int = 60, series: DataFrame | None = None) -> DataFrame:
+                  bucket_seconds: int = 3600, series: DataFrame | None = None) -> DataFrame:
     """Attach to each left row the last right row at or before it.
 
     Rows are compared within ``by`` on the ``order`` columns (ascending, NULLs
@@ -87,8 +87,11 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
     none.  No tolerance limits the distance.
 
     ``series`` optionally holds per-``by`` attributes (for example a prior
-    close); its columns are attached through the same per-bucket table, so
-    they cost no extra shuffle of the left rows.
+    close), one row per ``by``; its columns are attached through the same
+    per-bucket table, so they cost no extra shuffle of the left rows.
+
+    Every row is shuffled once.  The per-bucket table takes a row for each
+    bucket with rows, so buckets should be long enough to hold many of them.
 
     A NULL in a ``by`` column matches nothing; ``order`` is a time and an
     integer sequence number.
@@ -115,18 +118,21 @@ def asof_backward(left: DataFrame, right: DataFrame, by: Sequence[str], order: S
     # one of all earlier buckets.  Partial aggregation keeps this small.
     buckets = timeline.groupBy(*by, bucket).agg(F.max("_state").alias("_last"))
     earlier = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.select(*by, bucket, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    carry = buckets.select(*by, bucket, F.last("_last", ignorenulls=True).over(earlier).alias("_state"))
     series_cols: list[str] = []
     if series is not None:
         series_cols = [c for c in series.columns if c not in by]
         carry = carry.join(series, by, "left")
 
-    timeline = timeline.join(carry, by + [bucket], "left")
+    # What a bucket starts with is one more row of it, before all others: its
+    # order columns are NULL and its kind is the lowest.
+    first = carry.dropna("all", subset=["_state", *series_cols]).withColumn(kind, F.lit(-1))
     within = Window.partitionBy(*by, bucket) \
         .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col(kind)) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    matched = timeline.withColumn(
-        out, F.coalesce(F.last("_state", ignorenulls=True).over(within), F.col("_carry")))
+    matched = timeline.unionByName(first, allowMissingColumns=True).withColumns(
+        {out: F.last("_state", ignorenulls=True).over(within),
+         **{c: F.last(c, ignorenulls=True).over(within) for c in series_cols}})
     return matched.where(F.col(kind) == left_kind).select(*left.columns, out, *series_cols)
 
 

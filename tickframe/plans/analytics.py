@@ -68,9 +68,9 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame,
     ``keep(df, name)`` may write them (see ``scratch_tables``); by default
     they are part of the plan and worked out again for every use.
     """
-    t = keep(latest_trades(trades).where(_keyed()), "trades")
+    t = keep(latest_trades(trades).where(_keyed()).drop("arrival_tm"), "trades")
     averaged = keep(trades_with_average(t), "averages")
-    return enrich_latest(averaged, keep(latest_quotes(quotes), "quotes"), prior_day_close(t))
+    return enrich_latest(averaged, keep(latest_quotes(quotes).drop("arrival_tm"), "quotes"), prior_day_close(t))
 
 
 def enrich_corrected(trades: DataFrame, quotes: DataFrame,
@@ -80,10 +80,27 @@ def enrich_corrected(trades: DataFrame, quotes: DataFrame,
     The published trade and quote tables are such tables; skipping the
     reduction saves a shuffle of each.
     """
-    t = trades.where(_keyed())
+    t = trades.where(_keyed()).drop("arrival_tm")
     return enrich_latest(keep(trades_with_average(t), "averages"), quotes, prior_day_close(t))
 
 
+def _dated(days: Iterable[dt.date]) -> Column:
+    return F.col("trade_dt").isin([F.lit(d) for d in sorted(set(days))])
+
+
+def with_days_before(days: Iterable[dt.date]) -> list[dt.date]:
+    """``days`` and the calendar days before them, whose trades set the closing prices."""
+    return sorted({d - dt.timedelta(days=n) for d in days for n in (0, 1)})
+
+
+def enrich_corrected_for_dates(trades: DataFrame, quotes: DataFrame, days: Sequence[dt.date],
+                               keep: Callable[[DataFrame, str], DataFrame] = _in_plan) -> DataFrame:
+    """As ``enrich_quotes_for_dates`` for tables that hold one row per event key on the dates it reads."""
+    t = trades.where(_keyed()).drop("arrival_tm")
+    averaged = keep(trades_with_average(t.where(_dated(days))), "averages")
+    return enrich_latest(averaged, quotes.where(_dated(days)), prior_day_close(t.where(_dated(d - dt.timedelta(days=1) for d in days))))
+
+
 def enrich_quotes_for_dates(trades: DataFrame, quotes: DataFrame, days: Sequence[dt.date],
                             keep: Callable[[DataFrame, str], DataFrame] = _in_plan) -> DataFrame:
     """The analytical rows of ``days`` from the trades of these dates and the calendar days before them.
@@ -92,13 +109,8 @@ def enrich_quotes_for_dates(trades: DataFrame, quotes: DataFrame, days: Sequence
     Where the day before has no trades the close and moves are NULL and the
     columns keep their types.  ``keep`` works as in ``enrich_quotes``.
     """
-    def dated(days: Iterable[dt.date]) -> Column:
-        return F.col("trade_dt").isin([F.lit(d) for d in sorted(set(days))])
-
-    before = [d - dt.timedelta(days=1) for d in days]
-    t = keep(latest_trades(trades.where(dated([*days, *before]))).where(_keyed()), "trades")
-    averaged = keep(trades_with_average(t.where(dated(days))), "averages")
-    return enrich_latest(averaged, keep(latest_quotes(quotes.where(dated(days))), "quotes"), prior_day_close(t.where(dated(before))))
+    t = keep(latest_trades(trades.where(_dated(with_days_before(days)))).where(_keyed()), "trades")
+    return enrich_corrected_for_dates(t, keep(latest_quotes(quotes.where(_dated(days))), "quotes"), days, keep)
 
 
 def enrich_quotes_for_date(trades: DataFrame, quotes: DataFrame, day: dt.date,
